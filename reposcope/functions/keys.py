@@ -68,3 +68,25 @@ def url_host(col: Column) -> Column:
     host = F.lower(F.try_url_decode(host))
     host = F.regexp_replace(host, r"\.+$", "")
     return F.regexp_replace(host, r"^www\.", "")
+
+
+# Characters that continue a handle: a credit names an owner only where the
+# owner key is not directly preceded or followed by one of them.
+_HANDLE_CHAR = r"[\p{L}\p{Nd}_-]"
+
+
+def credit_text(col: Column) -> Column:
+    """Credit line NFKC, case-folded and trimmed."""
+    return strip_space(nfkc_casefold(col))
+
+
+def names_owner(text: Column, owner: Column) -> Column:
+    """Whether ``text`` contains ``owner`` as a whole token.
+
+    The owner key is quoted literally (\\Q...\\E) inside a pattern whose
+    look-arounds require a non-handle character or the text's edge on both
+    sides.  Null when either side is null.
+    """
+    quoted = F.regexp_replace(owner, r"\\E", r"\\E\\\\E\\Q")
+    pattern = F.concat(F.lit(f"(?<!{_HANDLE_CHAR})\\Q"), quoted, F.lit(f"\\E(?!{_HANDLE_CHAR})"))
+    return F.regexp(text, pattern)

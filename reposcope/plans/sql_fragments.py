@@ -51,9 +51,9 @@ changes AS (
 COMMITS_CTE = """
 commits AS (
   SELECT repo_id, commit_id,
-         arg_min(committed_at, (first_observed_at, version_id)) AS committed_at,
-         arg_min(author, (first_observed_at, version_id)) AS author,
-         arg_min(message, (first_observed_at, version_id)) AS message,
+         arg_min_null(committed_at, (first_observed_at, version_id)) AS committed_at,
+         arg_min_null(author, (first_observed_at, version_id)) AS author,
+         arg_min_null(message, (first_observed_at, version_id)) AS message,
          count(DISTINCT path) AS n_files,
          count(*) FILTER (WHERE change = 'A') AS n_added,
          count(*) FILTER (WHERE change = 'M') AS n_modified,

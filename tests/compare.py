@@ -32,6 +32,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)

@@ -9,7 +9,7 @@ from reposcope.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="reposcope-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reposcope-tests-"))
     session.sparkContext.setLogLevel("ERROR")
