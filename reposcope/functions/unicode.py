@@ -8,12 +8,18 @@ lower-casing there).
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Python workers rebuild this module's UDFs from their pickled code, so they
+# run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _nfc_fold(value: str) -> str:

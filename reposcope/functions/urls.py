@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from urllib.parse import quote, unquote
 
@@ -9,9 +10,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 
 from reposcope.functions.keys import url_host
 
+# Python workers rebuild this module's UDFs from their pickled code, so they
+# run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # Characters kept as they are when a path is percent-encoded again: the
 # unreserved and sub-delimiter characters of RFC 3986, ':' and '@', and '/'.
 PATH_SAFE = "/:@!$&'()*+,;=-._~"

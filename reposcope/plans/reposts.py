@@ -318,3 +318,9 @@ SELECT owner_key, count(*) AS n_repos, CAST(sum(n_live_files) AS BIGINT) AS n_li
        CAST(sum(live_bytes) AS BIGINT) AS live_bytes, CAST(sum(n_commits) AS BIGINT) AS n_commits,
        CAST(sum(n_sightings) AS BIGINT) AS n_sightings, CAST(sum(n_uncredited) AS BIGINT) AS n_uncredited
 FROM per_repo GROUP BY owner_key"""
+
+
+UNCREDITED_ALERTS_SQL = f"""WITH {AUDIT_CTE}
+SELECT repo_id, date_trunc('hour', seen_at) AS window_start, count(*) AS n_uncredited,
+       count(DISTINCT host) AS n_hosts
+FROM audit WHERE status = 'uncredited' GROUP BY ALL"""

@@ -1,0 +1,95 @@
+"""Tables kept as a sequence of immutable versions.
+
+Plain parquet folders have no atomic MERGE, so the tables that jobs update
+(the stored file snapshot, the commit table, alert counts) are kept as
+numbered version folders under one root.  An update reads the latest
+committed version, computes the next one, writes it to a new folder and
+commits it by creating a marker file last.  Readers take the highest
+committed version, so a failed or repeated update never exposes a
+half-written table, and no job ever deletes a folder it did not just make.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reposcope.sources.store import write_table
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version number -> folder, under ``root``."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return {}
+    found = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v")):
+            continue
+        number = name[1:].split("-", 1)[0]
+        folder = status.getPath().toString()
+        if number.isdigit() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                f"{folder}/{COMMIT_MARKER}")):
+            found[int(number)] = folder
+    return found
+
+
+def latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(number, folder) of the latest committed version; (0, None) when there is none."""
+    found = committed_versions(spark, root)
+    if not found:
+        return 0, None
+    number = max(found)
+    return number, found[number]
+
+
+def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Table ``table`` of the latest committed version, or None."""
+    _, folder = latest(spark, root)
+    if folder is None:
+        return None
+    return spark.read.parquet(f"{folder}/{table}")
+
+
+def new_version_dir(root: str, number: int) -> str:
+    """A fresh folder for version ``number``; a retried write never reuses a folder."""
+    return f"{root.rstrip('/')}/v{number:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def write_tables(folder: str, tables: list[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Write the tables of one version in order; each later one may read the earlier ones."""
+    return {name: write_table(df, f"{folder}/{name}") for name, df in tables}
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Make the version in ``folder`` visible to readers."""
+    fs, _ = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}")
+    fs.create(marker, True).close()
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
+    if is_dir(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
