@@ -1,0 +1,63 @@
+"""Word shingles and MinHash band keys of a text, computed per Arrow batch with numpy."""
+
+from __future__ import annotations
+
+import sys
+import unicodedata
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SHINGLE_WORDS = 5
+BANDS = 20
+ROWS_PER_BAND = 5
+
+# Odd multipliers and offsets of the multiply-shift hash family, one pair per
+# min-hash, drawn once from a fixed seed so every task uses the same family.
+_RNG = np.random.default_rng(20240917)
+_MULT = (_RNG.integers(1, 2**63 - 1, size=BANDS * ROWS_PER_BAND, dtype=np.uint64) | np.uint64(1))
+_ADD = _RNG.integers(0, 2**63 - 1, size=BANDS * ROWS_PER_BAND, dtype=np.uint64)
+
+SIGNATURE = T.StructType([
+    T.StructField("shingles", T.ArrayType(T.StringType())),
+    T.StructField("bands", T.ArrayType(T.LongType())),
+])
+
+
+def words_of(text: str) -> list[str]:
+    """NFKC, case-folded, white space collapsed, split into words."""
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
+def shingle_set(words: list[str], k: int = SHINGLE_WORDS) -> list[str]:
+    """Distinct runs of ``k`` consecutive words, in first-seen order."""
+    if len(words) < k:
+        return []
+    return list(dict.fromkeys(" ".join(words[i:i + k]) for i in range(len(words) - k + 1)))
+
+
+def band_keys(shingles: list[str]) -> list[int]:
+    """One key per band, from ``ROWS_PER_BAND`` min-hashes each."""
+    base = pd.util.hash_array(np.array(shingles, dtype=object)).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        mixed = (base[None, :] * _MULT[:, None] + _ADD[:, None]) >> np.uint64(11)
+        mins = mixed.min(axis=1).reshape(BANDS, ROWS_PER_BAND)
+        keys = pd.util.hash_array(np.array([m.tobytes() for m in mins], dtype=object))
+    return keys.view(np.int64).tolist()
+
+
+def _signature(text: str) -> dict:
+    shingles = shingle_set(words_of(text))
+    return {"shingles": shingles, "bands": band_keys(shingles) if shingles else []}
+
+
+@F.pandas_udf(SIGNATURE)
+def text_signature(texts: pd.Series) -> pd.DataFrame:
+    """Shingle set and band keys of each text (empty for fewer than five words)."""
+    rows = [_signature(t) if t is not None else {"shingles": [], "bands": []} for t in texts]
+    return pd.DataFrame(rows, columns=["shingles", "bands"])
