@@ -23,8 +23,12 @@ CHANGE_LOG_COLUMNS = [
 ]
 
 # Record fields carried along with the kept record of each change.
-_PAYLOAD = ["old_path", "content_sha256", "size_bytes", "author", "message",
-            "committed_at", "mirror"]
+PAYLOAD = ["old_path", "content_sha256", "size_bytes", "author", "message",
+           "committed_at", "mirror"]
+
+# Payloads of the derived tables: file events, commits.
+EVENT_PAYLOAD = ["old_path", "content_sha256", "size_bytes", "committed_at"]
+COMMIT_PAYLOAD = ["size_bytes", "author", "message", "committed_at"]
 
 
 def invalid_reason(df: DataFrame) -> Column:
@@ -44,18 +48,21 @@ def split_invalid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def keyed_records(valid: DataFrame) -> DataFrame:
-    """Valid records with path, old_path and mirror as keys and the bad clock as null."""
+def keyed_records(valid: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Valid records with path, old_path and mirror as keys and the bad clock as null.
+
+    ``payload`` names the record fields to carry (default: all); naming only
+    what a query needs lets the scan skip the rest, such as long messages.
+    """
+    fields = PAYLOAD if payload is None else [c for c in PAYLOAD if c in payload or c == "mirror"]
+    exprs = {
+        "old_path": F.when(F.col("change") == "R", path_key(F.col("old_path"))).alias("old_path"),
+        "committed_at": clean_commit_time(F.col("committed_at")).alias("committed_at"),
+        "mirror": mirror_key(F.col("mirror")).alias("mirror"),
+    }
     return valid.select(
-        "version_id", "repo_id", "commit_id",
-        path_key(F.col("path")).alias("path"),
-        "change",
-        F.when(F.col("change") == "R", path_key(F.col("old_path"))).alias("old_path"),
-        "content_sha256", "size_bytes", "author", "message",
-        clean_commit_time(F.col("committed_at")).alias("committed_at"),
-        "observed_at",
-        mirror_key(F.col("mirror")).alias("mirror"),
-    )
+        "version_id", "repo_id", "commit_id", path_key(F.col("path")).alias("path"), "change",
+        "observed_at", *[exprs.get(c, F.col(c)) for c in fields])
 
 
 def dedupe_changes(keyed: DataFrame) -> DataFrame:
@@ -65,30 +72,32 @@ def dedupe_changes(keyed: DataFrame) -> DataFrame:
     first collapses copies of one record id, the second picks the first
     observed record and counts reports and mirrors.  Copies never leave
     their change's partition, and the mirror set per change is bounded by
-    the number of mirror hosts.
+    the number of mirror hosts.  The record fields carried are those of
+    ``keyed``.
     """
+    fields = [c for c in PAYLOAD if c in keyed.columns]
     per_record = (
         keyed.repartition(*CHANGE_KEY)
         .groupBy(*CHANGE_KEY, "version_id")
-        .agg(F.min(F.struct("observed_at", *_PAYLOAD)).alias("r"))
+        .agg(F.min(F.struct("observed_at", *fields)).alias("r"))
     )
     per_change = per_record.groupBy(*CHANGE_KEY).agg(
         F.min(F.struct(F.col("r.observed_at").alias("observed_at"),
                        F.col("version_id"),
-                       *[F.col(f"r.{c}").alias(c) for c in _PAYLOAD])).alias("k"),
+                       *[F.col(f"r.{c}").alias(c) for c in fields])).alias("k"),
         F.count(F.lit(1)).alias("n_reports"),
         F.size(F.collect_set(F.col("r.mirror"))).cast("bigint").alias("n_mirrors"),
     )
-    return per_change.select(
-        F.col("k.version_id").alias("version_id"),
-        *CHANGE_KEY[:2], "path", "change",
-        *[F.col(f"k.{c}").alias(c) for c in _PAYLOAD if c != "mirror"],
-        F.col("k.observed_at").alias("first_observed_at"),
-        "n_reports", "n_mirrors",
-    ).select(*CHANGE_LOG_COLUMNS)
+    kept = {c: F.col(f"k.{c}").alias(c) for c in fields if c != "mirror"}
+    kept.update({
+        "version_id": F.col("k.version_id").alias("version_id"),
+        "first_observed_at": F.col("k.observed_at").alias("first_observed_at"),
+    })
+    return per_change.select(*[kept.get(c, F.col(c)) for c in CHANGE_LOG_COLUMNS
+                               if c in kept or c in CHANGE_KEY or c in ("n_reports", "n_mirrors")])
 
 
-def change_log(raw: DataFrame) -> DataFrame:
-    """Deduplicated change log of the valid raw records."""
+def change_log(raw: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Deduplicated change log of the valid raw records, carrying ``payload`` (default: all)."""
     valid, _ = split_invalid(raw)
-    return dedupe_changes(keyed_records(valid))
+    return dedupe_changes(keyed_records(valid, payload))

@@ -117,4 +117,4 @@ def build_bot_commit_detection(commits: DataFrame, threshold: float = 0.5) -> Da
 
 def bot_commit_detection(spark: SparkSession, root: str) -> DataFrame:
     """Authors scored as automated or human from their commit patterns."""
-    return build_bot_commit_detection(build_commit_log(changes(spark, root)))
+    return build_bot_commit_detection(build_commit_log(changes(spark, root, ["author", "message", "committed_at"])))

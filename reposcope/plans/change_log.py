@@ -8,7 +8,9 @@ from pyspark.sql.window import Window
 
 from reposcope.functions.keys import author_key, clean_commit_time, mirror_key
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
-from reposcope.operators.changes import dedupe_changes, keyed_records, split_invalid
+from reposcope.operators.changes import (
+    COMMIT_PAYLOAD, dedupe_changes, keyed_records, split_invalid,
+)
 from reposcope.plans.inputs import changes
 from reposcope.plans.sql_fragments import (
     CHANGES_CTE, CLEAN_COMMIT_SQL, COMMITS_CTE, MIRROR_KEY_SQL,
@@ -55,17 +57,25 @@ def build_commit_log(ch: DataFrame) -> DataFrame:
     """One row per (repo_id, commit_id) with its values and change counts.
 
     Author, message and commit time come from the earliest observed record of
-    the commit.  The distinct file count first groups by (commit, path), so a
-    commit touching millions of files is pre-aggregated before its shuffle.
+    the commit; fields the change log does not carry come out null, so a
+    query that only counts commits never reads messages.  The distinct file
+    count first groups by (commit, path), so a commit touching millions of
+    files is pre-aggregated before its shuffle.
     """
+    def field(name: str, kind: str):
+        return F.col(name) if name in ch.columns else F.lit(None).cast(kind)
+
     return ch.groupBy("repo_id", "commit_id").agg(
-        F.min(F.struct("first_observed_at", "version_id", "committed_at", "author", "message")).alias("e"),
+        F.min(F.struct("first_observed_at", "version_id",
+                       field("committed_at", "timestamp_ntz").alias("committed_at"),
+                       field("author", "string").alias("author"),
+                       field("message", "string").alias("message"))).alias("e"),
         F.countDistinct("path").alias("n_files"),
         count_when(F.col("change") == "A").alias("n_added"),
         count_when(F.col("change") == "M").alias("n_modified"),
         count_when(F.col("change") == "D").alias("n_deleted"),
         count_when(F.col("change") == "R").alias("n_renamed"),
-        F.sum(F.when(F.col("change").isin("A", "M", "R"), F.col("size_bytes"))).alias("bytes_added"),
+        F.sum(F.when(F.col("change").isin("A", "M", "R"), field("size_bytes", "bigint"))).alias("bytes_added"),
         F.min("first_observed_at").alias("first_observed_at"),
     ).select(
         "repo_id", "commit_id",
@@ -80,7 +90,8 @@ def build_commit_log(ch: DataFrame) -> DataFrame:
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
     """Commit table written from the clean change log."""
-    return write_table(build_commit_log(changes(spark, root)), fresh_dir(spark, "commit_log"))
+    return write_table(build_commit_log(changes(spark, root, COMMIT_PAYLOAD)),
+                       fresh_dir(spark, "commit_log"))
 
 
 COMMIT_LOG_SQL = f"WITH {CHANGES_CTE}, {COMMITS_CTE} SELECT * FROM commits"
@@ -118,7 +129,7 @@ def build_author_activity(ch: DataFrame) -> DataFrame:
 
 def author_activity(spark: SparkSession, root: str) -> DataFrame:
     """Commit activity per author key, with each author's share of all commits."""
-    return build_author_activity(changes(spark, root))
+    return build_author_activity(changes(spark, root, ["author", "committed_at"]))
 
 
 AUTHOR_ACTIVITY_SQL = f"""WITH {CHANGES_CTE},
@@ -147,7 +158,7 @@ def build_repo_daily_activity(ch: DataFrame) -> DataFrame:
 
 def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per repository and day: commits, changes and active authors."""
-    return build_repo_daily_activity(changes(spark, root))
+    return build_repo_daily_activity(changes(spark, root, ["author", "committed_at"]))
 
 
 REPO_DAILY_ACTIVITY_SQL = f"""WITH {CHANGES_CTE}
@@ -168,7 +179,7 @@ def build_late_change_records(ch: DataFrame) -> DataFrame:
 
 def late_change_records(spark: SparkSession, root: str) -> DataFrame:
     """Change records observed more than 30 days after their commit."""
-    return build_late_change_records(changes(spark, root))
+    return build_late_change_records(changes(spark, root, ["committed_at"]))
 
 
 LATE_CHANGE_RECORDS_SQL = f"""WITH {CHANGES_CTE}
@@ -198,7 +209,8 @@ def build_top_active_repositories(ch: DataFrame, repos: DataFrame, k: int = 10)
 
 def top_active_repositories(spark: SparkSession, root: str) -> DataFrame:
     """The ten repositories with the most changes."""
-    return build_top_active_repositories(changes(spark, root), read_table(spark, root, "repositories"))
+    return build_top_active_repositories(changes(spark, root, []),
+                                         read_table(spark, root, "repositories"))
 
 
 TOP_ACTIVE_REPOSITORIES_SQL = f"""WITH {CHANGES_CTE},
@@ -248,7 +260,7 @@ def build_mirror_delivery_stats(raw: DataFrame, ch: DataFrame) -> DataFrame:
 def mirror_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     """Delivery quality per mirror."""
     raw = read_table(spark, root, "file_versions")
-    return build_mirror_delivery_stats(raw, changes(spark, root))
+    return build_mirror_delivery_stats(raw, changes(spark, root, []))
 
 
 MIRROR_DELIVERY_STATS_SQL = f"""WITH {CHANGES_CTE},
@@ -286,7 +298,7 @@ def build_approx_distinct_paths(keyed: DataFrame, rsd: float = 0.01) -> DataFram
 def approx_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct file paths per repository and overall."""
     valid, _ = split_invalid(read_table(spark, root, "file_versions"))
-    return build_approx_distinct_paths(keyed_records(valid))
+    return build_approx_distinct_paths(keyed_records(valid, []))
 
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -337,7 +349,7 @@ def build_commit_sessions(commits: DataFrame) -> DataFrame:
 
 def commit_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Work sessions of each author in each repository."""
-    return build_commit_sessions(build_commit_log(changes(spark, root)))
+    return build_commit_sessions(build_commit_log(changes(spark, root, ["author", "committed_at"])))
 
 
 COMMIT_SESSIONS_SQL = f"""WITH {CHANGES_CTE}, {COMMITS_CTE},
@@ -377,7 +389,7 @@ def build_shared_contents(ch: DataFrame) -> DataFrame:
 
 def shared_contents(spark: SparkSession, root: str) -> DataFrame:
     """Contents that appear in more than one repository or path."""
-    return build_shared_contents(changes(spark, root))
+    return build_shared_contents(changes(spark, root, ["content_sha256", "size_bytes", "committed_at"]))
 
 
 SHARED_CONTENTS_SQL = f"""WITH {CHANGES_CTE}

@@ -69,7 +69,7 @@ def build_content_copy_graph(ch: DataFrame) -> DataFrame:
 
 def content_copy_graph(spark: SparkSession, root: str) -> DataFrame:
     """Connected clusters of repositories linked by shared contents."""
-    return build_content_copy_graph(changes(spark, root))
+    return build_content_copy_graph(changes(spark, root, ["content_sha256"]))
 
 
 CONTENT_COPY_GRAPH_SQL = f"""WITH RECURSIVE {CHANGES_CTE},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reposcope.functions.keys import credit_text, names_owner, owner_key, url_host
 from reposcope.functions.urls import canonical_url
 from reposcope.operators.aggregates import count_when
+from reposcope.operators.changes import EVENT_PAYLOAD
 from reposcope.plans.catalog import CLEAN_REPOSITORIES_CTE, build_clean_repositories
 from reposcope.plans.change_log import build_commit_log
 from reposcope.plans.inputs import changes
@@ -298,7 +299,7 @@ def build_owner_portfolio(clean_repos: DataFrame, snapshot: DataFrame, commits:
 def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Repositories, files, bytes, commits and reposts per owner."""
     clean = build_clean_repositories(read_table(spark, root, "repositories"))
-    ch = changes(spark, root)
+    ch = changes(spark, root, EVENT_PAYLOAD)
     audit = build_repost_credit_audit(read_table(spark, root, "repost_sightings"), clean)
     return build_owner_portfolio(clean, build_file_snapshot(ch), build_commit_log(ch), audit)
 

@@ -30,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.operators.aggregates import with_scalar
-from reposcope.operators.changes import CHANGE_KEY, dedupe_changes, keyed_records, split_invalid
+from reposcope.operators.changes import (
+    CHANGE_KEY, EVENT_PAYLOAD, dedupe_changes, keyed_records, split_invalid,
+)
 from reposcope.operators.events import (
     FILE_KEY, ORDER_FIELDS, STATE_FIELDS, file_events, last_events, live_files,
 )
@@ -38,9 +40,9 @@ from reposcope.session import fresh_dir
 from reposcope.sources import read_table, versions
 from reposcope.sources.tables import FILE_VERSIONS
 
+# The stored change log keeps what file events need, not authors or messages.
 STORE_CHANGE_COLUMNS = ["version_id", "repo_id", "commit_id", "path", "change", "old_path",
-                        "content_sha256", "size_bytes", "author", "message", "committed_at",
-                        "first_observed_at"]
+                        "content_sha256", "size_bytes", "committed_at", "first_observed_at"]
 STATE_COLUMNS = FILE_KEY + ORDER_FIELDS + STATE_FIELDS
 _KEPT = ["first_observed_at", "version_id"]
 
@@ -48,7 +50,7 @@ _KEPT = ["first_observed_at", "version_id"]
 def batch_changes(raw: DataFrame) -> DataFrame:
     """The valid records of a batch collapsed to one row per change."""
     valid, _ = split_invalid(raw)
-    return dedupe_changes(keyed_records(valid)).select(*STORE_CHANGE_COLUMNS)
+    return dedupe_changes(keyed_records(valid, EVENT_PAYLOAD)).select(*STORE_CHANGE_COLUMNS)
 
 
 def empty_changes(spark: SparkSession) -> DataFrame:

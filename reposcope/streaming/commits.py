@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reposcope.operators.changes import keyed_records, split_invalid
+from reposcope.operators.changes import COMMIT_PAYLOAD, keyed_records, split_invalid
 from reposcope.session import fresh_dir
 from reposcope.sources import versions
 from reposcope.sources.tables import FILE_VERSIONS, table_path
@@ -27,7 +27,7 @@ COMMIT_KEY = ["repo_id", "commit_id"]
 def commit_state(records: DataFrame) -> DataFrame:
     """Per commit: the earliest record's values and the set of distinct records."""
     valid, _ = split_invalid(records)
-    keyed = keyed_records(valid)
+    keyed = keyed_records(valid, COMMIT_PAYLOAD)
     return keyed.groupBy(*COMMIT_KEY).agg(
         F.min(F.struct("observed_at", "version_id", "committed_at", "author", "message")).alias("first"),
         F.collect_set(F.struct("path", "change", "observed_at", "version_id", "size_bytes"))
