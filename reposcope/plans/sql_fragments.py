@@ -1,6 +1,6 @@
-"""DuckDB SQL pieces the reference SQL of the queries is built from.
+"""Pieces of the DuckDB SQL that states what each query returns.
 
-Each query's reference SQL states what the query returns over the raw
+Each query's DuckDB SQL states what the query returns over the raw
 tables (registered as views under their names); tests run it in DuckDB and
 compare with the Spark result.  DuckDB has no full case folding, so
 lower() stands in for it; the two agree on the tables these tests use.
