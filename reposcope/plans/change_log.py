@@ -397,3 +397,27 @@ SELECT content_sha256, count(DISTINCT repo_id) AS n_repos, count(DISTINCT (repo_
        min(committed_at) AS first_seen_at, min(size_bytes) AS size_bytes
 FROM changes WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R')
 GROUP BY content_sha256 HAVING count(DISTINCT (repo_id, path)) >= 2"""
+
+
+# ---------------------------------------------------------------- quarantine
+
+def build_file_version_quarantine(raw: DataFrame) -> DataFrame:
+    """Records that cannot enter the change log, once each, with the reason."""
+    _, quarantine = split_invalid(raw)
+    return quarantine
+
+
+def file_version_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid change records (missing ids, path or kind, unknown kind) with their reason."""
+    return build_file_version_quarantine(read_table(spark, root, "file_versions"))
+
+
+FILE_VERSION_QUARANTINE_SQL = """
+SELECT DISTINCT *, CASE WHEN repo_id IS NULL THEN 'null repo_id'
+                        WHEN commit_id IS NULL THEN 'null commit_id'
+                        WHEN path IS NULL THEN 'null path'
+                        WHEN change IS NULL THEN 'null change'
+                        ELSE 'unknown change' END AS reason
+FROM file_versions
+WHERE repo_id IS NULL OR commit_id IS NULL OR path IS NULL OR change IS NULL
+   OR change NOT IN ('A', 'M', 'D', 'R')"""

@@ -325,3 +325,39 @@ UNCREDITED_ALERTS_SQL = f"""WITH {AUDIT_CTE}
 SELECT repo_id, date_trunc('hour', seen_at) AS window_start, count(*) AS n_uncredited,
        count(DISTINCT host) AS n_hosts
 FROM audit WHERE status = 'uncredited' GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- repost delay
+
+def build_repost_delay(sightings: DataFrame, ch: DataFrame) -> DataFrame:
+    """Days from a content's first commit to each sighting of a copy of it.
+
+    Contents are reduced to one row each (earliest commit time, combined
+    map-side) before they meet the sightings.  Sightings whose content was
+    never committed with a valid clock are absent; a negative delay means
+    the copy was seen before the recorded commit.
+    """
+    first = (ch.filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R")
+                       & F.col("committed_at").isNotNull())
+             .groupBy("content_sha256").agg(F.min("committed_at").alias("first_committed_at")))
+    seconds = F.expr("timestampdiff(SECOND, first_committed_at, seen_at)")
+    return (sightings.filter(F.col("content_sha256").isNotNull())
+            .select("sighting_id", "repo_id", "content_sha256", "seen_at")
+            .join(first, "content_sha256")
+            .select("sighting_id", "repo_id", "content_sha256", "first_committed_at", "seen_at",
+                    F.floor(seconds / F.lit(86400)).cast("bigint").alias("delay_days")))
+
+
+def repost_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long after its first commit each copied content was found elsewhere."""
+    return build_repost_delay(read_table(spark, root, "repost_sightings"),
+                              changes(spark, root, ["content_sha256", "committed_at"]))
+
+
+REPOST_DELAY_SQL = f"""WITH {CHANGES_CTE},
+first AS (SELECT content_sha256, min(committed_at) AS first_committed_at FROM changes
+          WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R') AND committed_at IS NOT NULL
+          GROUP BY content_sha256)
+SELECT s.sighting_id, s.repo_id, s.content_sha256, f.first_committed_at, s.seen_at,
+       CAST(floor(date_diff('second', f.first_committed_at, s.seen_at) / 86400) AS BIGINT) AS delay_days
+FROM repost_sightings s JOIN first f ON s.content_sha256 = f.content_sha256"""
