@@ -40,11 +40,21 @@ def invalid_reason(df: DataFrame) -> Column:
             .when(~F.col("change").isin(*CHANGE_KINDS), F.lit("unknown change")))
 
 
+def is_valid() -> Column:
+    """Whether a raw record can enter the change log.
+
+    Written as a plain conjunction so that Spark pushes the null checks and
+    the kind test down into the parquet scan.
+    """
+    return (F.col("repo_id").isNotNull() & F.col("commit_id").isNotNull()
+            & F.col("path").isNotNull() & F.col("change").isin(*CHANGE_KINDS))
+
+
 def split_invalid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid records, quarantined records with a reason; exact repeats once)."""
-    tagged = raw.withColumn("reason", invalid_reason(raw))
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.filter(F.col("reason").isNotNull()).dropDuplicates()
+    valid = raw.filter(is_valid())
+    quarantine = (raw.filter(~F.coalesce(is_valid(), F.lit(False)))
+                  .withColumn("reason", invalid_reason(raw)).dropDuplicates())
     return valid, quarantine
 
 
