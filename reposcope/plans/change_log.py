@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from reposcope.functions.keys import author_key, clean_commit_time, mirror_key
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
+from reposcope.operators.neighbours import with_neighbours
 from reposcope.operators.changes import (
     COMMIT_PAYLOAD, dedupe_changes, keyed_records, split_invalid,
 )
@@ -326,25 +327,42 @@ def approx_report_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_GAP = "60 minutes 1 microsecond"
+SESSION_GAP_MICROS = 60 * 60 * 1_000_000
 
 
 def build_commit_sessions(commits: DataFrame) -> DataFrame:
     """Work sessions per (repository, author): gaps over 60 minutes split them.
 
-    Uses Spark's session windows, which merge sessions map-side before the
-    shuffle, so a prolific author arrives pre-merged.  The gap is 60 minutes
-    plus one microsecond so that a gap of exactly 60 minutes stays inside.
+    Exact and without one task per (repository, author): a commit's previous
+    commit comes from the bucketed neighbour operator (hour buckets); a
+    commit starts a session when that gap exceeds 60 minutes (exactly 60
+    stays inside).  Each commit's session start is the latest start at or
+    before it, found within its hour bucket or else carried over from the
+    earlier buckets by a window over one row per bucket.  Sessions are then
+    plain aggregates, combined map-side.
     """
-    return (commits.filter(F.col("committed_at").isNotNull() & F.col("author").isNotNull())
-            .withColumn("author_key", author_key(F.col("author")))
-            .groupBy("repo_id", "author_key", F.session_window("committed_at", SESSION_GAP))
-            .agg(F.min("committed_at").alias("session_start"),
-                 F.max("committed_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_commits"),
-                 F.sum("n_files").alias("n_files"))
-            .select("repo_id", "author_key", "session_start", "session_end", "n_commits",
-                    F.col("n_files").cast("bigint")))
+    group = ["repo_id", "author_key"]
+    timed = (commits.filter(F.col("committed_at").isNotNull() & F.col("author").isNotNull())
+             .select("repo_id", "commit_id", "committed_at", "n_files",
+                     author_key(F.col("author")).alias("author_key")))
+    hour = F.date_trunc("hour", F.col("committed_at"))
+    linked = with_neighbours(timed, group, ["committed_at", "commit_id"], hour, ["committed_at"])
+    gap = F.expr("timestampdiff(MICROSECOND, prev_committed_at, committed_at)")
+    starts = linked.withColumn("_hour", hour).withColumn(
+        "_start", F.when(~F.col("has_prev") | (gap > F.lit(SESSION_GAP_MICROS)), F.col("committed_at")))
+    in_hour = Window.partitionBy(*group, "_hour").orderBy("committed_at", "commit_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_hour = starts.groupBy(*group, "_hour").agg(F.max("_start").alias("_last_start"))
+    earlier = Window.partitionBy(*group).orderBy("_hour") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_hour.select(*group, "_hour", F.max("_last_start").over(earlier).alias("_carried"))
+    sessions = (starts.withColumn("_own", F.max("_start").over(in_hour))
+                .join(carried, group + ["_hour"])
+                .withColumn("session_start", F.coalesce("_own", "_carried")))
+    return (sessions.groupBy(*group, "session_start")
+            .agg(F.max("committed_at").alias("session_end"), F.count(F.lit(1)).alias("n_commits"),
+                 F.sum("n_files").cast("bigint").alias("n_files"))
+            .select("repo_id", "author_key", "session_start", "session_end", "n_commits", "n_files"))
 
 
 def commit_sessions(spark: SparkSession, root: str) -> DataFrame:
