@@ -1,79 +1,73 @@
 """Commit table kept current from change records read as a stream.
 
-A stateful aggregation per (repo_id, commit_id) keeps the commit's earliest
-record and the set of its distinct records (path key, change kind, report
-time, record id, size); exact repeats collapse in the set and re-reports
-stay distinguishable, so every batch can derive the commit's row exactly:
-each change counts once, through its first observed record.  No watermark
-is set, since re-reports may arrive at any delay; the state per commit is
-bounded by the records of that commit.  Rows are upserted into the
-versioned commit table after every batch.
+A stateful aggregation keyed by change (repo_id, commit_id, path key,
+kind) keeps each change's first observed record: one small struct per key,
+whatever the size of the commit.  Repeats and re-reports arriving at any
+delay only update that struct, so nothing counts twice; no watermark is
+set, since re-reports may arrive at any delay.
+
+After every micro-batch the changed changes are upserted into a stored
+change table, and the rows of the commits they belong to are recomputed
+from it with the same aggregation as the batch commit log (combined
+map-side, so a commit with very many files is not collected anywhere) and
+upserted into the commit table.  Updated rows carry full values, which
+makes a replayed batch harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reposcope.operators.changes import COMMIT_PAYLOAD, keyed_records, split_invalid
+from reposcope.operators.changes import (
+    CHANGE_KEY, COMMIT_PAYLOAD, keyed_records, split_invalid,
+)
+from reposcope.plans.change_log import build_commit_log
 from reposcope.session import fresh_dir
 from reposcope.sources import versions
 from reposcope.sources.tables import FILE_VERSIONS, table_path
 from reposcope.streaming.sink import read_table_version, upsert_rows, use_state_store
 
 COMMIT_KEY = ["repo_id", "commit_id"]
+_FIRST = ["observed_at", "version_id"] + [c for c in COMMIT_PAYLOAD]
 
 
-def commit_state(records: DataFrame) -> DataFrame:
-    """Per commit: the earliest record's values and the set of distinct records."""
+def change_state(records: DataFrame) -> DataFrame:
+    """Per change: its first observed record (observation time, record id, payload)."""
     valid, _ = split_invalid(records)
     keyed = keyed_records(valid, COMMIT_PAYLOAD)
-    return keyed.groupBy(*COMMIT_KEY).agg(
-        F.min(F.struct("observed_at", "version_id", "committed_at", "author", "message")).alias("first"),
-        F.collect_set(F.struct("path", "change", "observed_at", "version_id", "size_bytes"))
-        .alias("records"))
+    return keyed.groupBy(*CHANGE_KEY).agg(F.min(F.struct(*_FIRST)).alias("first"))
 
 
-def _first_reports(records: Column) -> Column:
-    """The first observed record of each (path, change) in a commit's record set."""
-    ordered = F.array_sort(records)
-    return F.filter(ordered, lambda x, i: F.coalesce(
-        (F.get(ordered, i - 1)["path"] != x["path"]) | (F.get(ordered, i - 1)["change"] != x["change"]),
-        F.lit(True)))
-
-
-def commit_rows(state: DataFrame) -> DataFrame:
-    """Commit table rows derived from the aggregated state."""
-    kept = _first_reports(F.col("records"))
-
-    def n_kind(kind: str) -> Column:
-        return F.size(F.filter(kept, lambda x: x["change"] == kind)).cast("bigint")
-
-    sized = F.filter(kept, lambda x: x["change"].isin("A", "M", "R") & x["size_bytes"].isNotNull())
-    total = F.aggregate(sized, F.lit(0).cast("bigint"), lambda acc, x: acc + x["size_bytes"])
+def change_rows(state: DataFrame) -> DataFrame:
+    """Change-log rows (as ``build_commit_log`` reads them) from the aggregated state."""
     return state.select(
-        *COMMIT_KEY,
-        F.col("first.committed_at").alias("committed_at"),
-        F.col("first.author").alias("author"),
-        F.col("first.message").alias("message"),
-        F.size(F.array_distinct(F.transform(kept, lambda x: x["path"]))).cast("bigint").alias("n_files"),
-        n_kind("A").alias("n_added"), n_kind("M").alias("n_modified"),
-        n_kind("D").alias("n_deleted"), n_kind("R").alias("n_renamed"),
-        F.when(F.size(sized) > 0, total).alias("bytes_added"),
-        F.col("first.observed_at").alias("first_observed_at"))
+        *CHANGE_KEY, F.col("first.version_id").alias("version_id"),
+        F.col("first.observed_at").alias("first_observed_at"),
+        *[F.col(f"first.{c}").alias(c) for c in COMMIT_PAYLOAD])
 
 
 def run_commit_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the commit-table stream from ``source``; returns the started query."""
+    """Start the commit-table stream from ``source``; returns the started query.
+
+    ``table_root`` holds two versioned tables: ``changes`` and ``commits``.
+    """
     use_state_store(spark)
     reader = spark.readStream.schema(FILE_VERSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state = commit_state(reader.parquet(versions.stream_path(spark, source)))
+    state = change_state(reader.parquet(versions.stream_path(spark, source)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, table_root, commit_rows(batch), COMMIT_KEY)
+        session = batch.sparkSession
+        updated = change_rows(batch)
+        upsert_rows(session, f"{table_root}/changes", updated, CHANGE_KEY)
+        stored = versions.read_latest(session, f"{table_root}/changes", "table")
+        touched = versions.read_latest(session, f"{table_root}/changes", "updates") \
+            .select(*COMMIT_KEY).distinct()
+        commits = build_commit_log(stored.join(touched, COMMIT_KEY, "left_semi"))
+        upsert_rows(session, f"{table_root}/commits", commits, COMMIT_KEY)
 
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -83,8 +77,8 @@ def run_commit_stream(spark: SparkSession, source: str, table_root: str, checkpo
 
 def stored_commits(spark: SparkSession, table_root: str) -> DataFrame:
     """Latest committed commit table under ``table_root``."""
-    empty = commit_rows(commit_state(spark.createDataFrame([], FILE_VERSIONS)))
-    return read_table_version(spark, table_root, empty)
+    empty = build_commit_log(change_rows(change_state(spark.createDataFrame([], FILE_VERSIONS))))
+    return read_table_version(spark, f"{table_root}/commits", empty)
 
 
 def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
