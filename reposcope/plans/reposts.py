@@ -237,24 +237,23 @@ def build_parse_repost_credit(sightings: DataFrame, clean_repos: DataFrame) -> D
     parsed = parsed.select("sighting_id", "repo_id", "credit",
                            F.when(F.col("text") == "", None).otherwise(form).alias("credit_form"),
                            owner.alias("named_owner"), name.alias("named_repo"))
-    catalog = (clean_repos.filter(F.col("owner_key").isNotNull())
-               .select("owner_key", F.lower(F.col("name")).alias("name_key"),
-                       F.col("repo_id").alias("candidate_id"))
-               .groupBy("owner_key", "name_key")
-               .agg(F.count(F.lit(1)).alias("n_candidates"), F.min("candidate_id").alias("only_id"),
-                    F.collect_set("candidate_id").alias("candidates")))
-    looked_up = parsed.join(
-        catalog, (parsed.named_owner == catalog.owner_key) & (parsed.named_repo == catalog.name_key),
-        "left")
-    owner_repos = clean_repos.filter(F.col("owner_key").isNotNull()).select(
-        F.col("repo_id").alias("owned_id"), F.col("owner_key").alias("owned_by"))
-    with_owner = looked_up.join(
-        owner_repos, (looked_up.repo_id == owner_repos.owned_id), "left")
+    named = (clean_repos.filter(F.col("owner_key").isNotNull())
+             .select(F.col("owner_key").alias("named_owner"), F.lower(F.col("name")).alias("named_repo"),
+                     F.col("repo_id").alias("candidate_id")))
+    catalog = named.groupBy("named_owner", "named_repo").agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.min("candidate_id").alias("only_id"))
+    # Whether the named (owner, repository) pair includes the matched repository.
+    matched_pair = named.select("named_owner", "named_repo", F.col("candidate_id").alias("repo_id"),
+                                F.lit(True).alias("pair_matches"))
+    owned = clean_repos.filter(F.col("owner_key").isNotNull()).select(
+        "repo_id", F.col("owner_key").alias("owned_by"))
+    looked_up = (parsed.join(catalog, ["named_owner", "named_repo"], "left")
+                 .join(matched_pair, ["named_owner", "named_repo", "repo_id"], "left")
+                 .join(owned, "repo_id", "left"))
     agrees = (F.when(F.col("named_owner").isNull() | F.col("repo_id").isNull(), F.lit(None))
-              .when(F.col("named_repo").isNotNull(),
-                    F.coalesce(F.array_contains("candidates", F.col("repo_id")), F.lit(False)))
+              .when(F.col("named_repo").isNotNull(), F.coalesce(F.col("pair_matches"), F.lit(False)))
               .otherwise(F.col("owned_by") == F.col("named_owner")))
-    return with_owner.select(
+    return looked_up.select(
         "sighting_id", "repo_id", "credit", "credit_form", "named_owner", "named_repo",
         F.when(F.col("n_candidates") == 1, F.col("only_id")).alias("named_repo_id"),
         F.coalesce(F.col("n_candidates"), F.lit(0)).alias("n_candidates"),

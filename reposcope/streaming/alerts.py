@@ -2,11 +2,12 @@
 
 Sightings are audited as they arrive by a stream-static join with the
 cleaned catalog, and uncredited ones are counted per (repository, hour of
-seen_at) in a stateful aggregation.  No watermark is set, so a sighting that
-arrives late still updates its hour; the state per key is a count and the
-set of hosts, bounded by the sites holding copies.  Updated rows are
-upserted into the versioned alert table after every batch, which makes a
-replayed batch harmless.
+seen_at, host) in a stateful aggregation: one count per key.  No watermark
+is set, so a sighting that arrives late still updates its hour.  After
+every batch the updated counts are upserted into a stored per-host table,
+and the alert rows of the touched (repository, hour) pairs are recomputed
+from it by aggregation and upserted into the alert table.  Updated rows
+carry full values, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -22,25 +23,33 @@ from reposcope.sources.tables import REPOST_SIGHTINGS, table_path
 from reposcope.streaming.sink import read_table_version, upsert_rows, use_state_store
 
 ALERT_KEY = ["repo_id", "window_start"]
+HOST_KEY = ALERT_KEY + ["host"]
 
 
 def alert_state(sightings: DataFrame, clean_repos: DataFrame) -> DataFrame:
-    """Per (repository, hour): uncredited sightings and the hosts holding them."""
+    """Per (repository, hour, host): uncredited sightings."""
     audit = build_repost_credit_audit(sightings, clean_repos)
     return (audit.filter(F.col("status") == "uncredited")
-            .groupBy("repo_id", F.date_trunc("hour", "seen_at").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n_uncredited"), F.collect_set("host").alias("hosts")))
+            .groupBy("repo_id",
+                     F.date_trunc("hour", "seen_at").cast("timestamp_ntz").alias("window_start"),
+                     "host")
+            .agg(F.count(F.lit(1)).alias("n_uncredited")))
 
 
-def alert_rows(state: DataFrame) -> DataFrame:
-    return state.select("repo_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                        "n_uncredited", F.size("hosts").cast("bigint").alias("n_hosts"))
+def alert_rows(per_host: DataFrame) -> DataFrame:
+    """Alert rows from per-host counts: uncredited sightings and distinct hosts per hour."""
+    return per_host.groupBy(*ALERT_KEY).agg(
+        F.sum("n_uncredited").cast("bigint").alias("n_uncredited"),
+        F.count(F.lit(1)).alias("n_hosts"))
 
 
 def run_alert_stream(spark: SparkSession, source: str, clean_repos: DataFrame, table_root: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
                      available_now: bool = True):
-    """Start the alert stream over sighting files at ``source``; returns the started query."""
+    """Start the alert stream over sighting files at ``source``; returns the started query.
+
+    ``table_root`` holds two versioned tables: ``hosts`` and ``alerts``.
+    """
     use_state_store(spark)
     reader = spark.readStream.schema(REPOST_SIGHTINGS)
     if max_files_per_trigger:
@@ -48,7 +57,13 @@ def run_alert_stream(spark: SparkSession, source: str, clean_repos: DataFrame, t
     state = alert_state(reader.parquet(versions.stream_path(spark, source)), clean_repos)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, table_root, alert_rows(batch), ALERT_KEY)
+        session = batch.sparkSession
+        upsert_rows(session, f"{table_root}/hosts", batch, HOST_KEY)
+        stored = versions.read_latest(session, f"{table_root}/hosts", "table")
+        touched = versions.read_latest(session, f"{table_root}/hosts", "updates") \
+            .select(*ALERT_KEY).distinct()
+        rows = alert_rows(stored.join(touched, ALERT_KEY, "left_semi"))
+        upsert_rows(session, f"{table_root}/alerts", rows, ALERT_KEY)
 
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -59,7 +74,7 @@ def run_alert_stream(spark: SparkSession, source: str, clean_repos: DataFrame, t
 def stored_alerts(spark: SparkSession, table_root: str, clean_repos: DataFrame) -> DataFrame:
     """Latest committed alert table under ``table_root``."""
     empty = alert_rows(alert_state(spark.createDataFrame([], REPOST_SIGHTINGS), clean_repos))
-    return read_table_version(spark, table_root, empty)
+    return read_table_version(spark, f"{table_root}/alerts", empty)
 
 
 def stream_uncredited_repost_alerts(spark: SparkSession, root: str) -> DataFrame:
