@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reposcope.functions.keys import author_key, clean_commit_time, mirror_key
+from reposcope.functions.keys import author_key, clean_commit_time, mirror_key, path_key
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
 from reposcope.operators.neighbours import with_neighbours
 from reposcope.operators.changes import (
@@ -297,9 +297,16 @@ def build_approx_distinct_paths(keyed: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def approx_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate number of distinct file paths per repository and overall."""
-    valid, _ = split_invalid(read_table(spark, root, "file_versions"))
-    return build_approx_distinct_paths(keyed_records(valid, []))
+    """Approximate number of distinct file paths per repository and overall.
+
+    Every record with a repository and a path counts, whatever its other
+    fields, since a path was touched even when the record is unusable for
+    the change log.
+    """
+    raw = read_table(spark, root, "file_versions")
+    touched = (raw.filter(F.col("repo_id").isNotNull() & F.col("path").isNotNull())
+               .select("repo_id", path_key(F.col("path")).alias("path")))
+    return build_approx_distinct_paths(touched)
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -1,21 +1,23 @@
 """Approximate queries stay within their stated error of the exact values."""
 
+import pytest
+
 from reposcope.plans import change_log
-from reposcope.plans.sql_fragments import CHANGES_CTE, path_key_sql
-from tests.compare import duckdb_result
+from reposcope.plans.sql_fragments import path_key_sql
+from tests.compare import data_dir, duckdb_result
 
 
-def test_distinct_paths_within_error(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_paths_within_error(spark, scale):
+    sf001 = data_dir(scale)
     got = {r.repo_id: r.approx_paths for r in change_log.approx_distinct_paths(spark, sf001).collect()}
     exact_sql = f"""
       SELECT repo_id, count(DISTINCT {path_key_sql('path')}) AS n FROM file_versions
-      WHERE repo_id IS NOT NULL AND commit_id IS NOT NULL AND path IS NOT NULL
-        AND change IN ('A', 'M', 'D', 'R') GROUP BY repo_id"""
+      WHERE repo_id IS NOT NULL AND path IS NOT NULL GROUP BY repo_id"""
     want = {int(r.repo_id): r.n for r in duckdb_result(exact_sql, sf001).itertuples()}
     overall = duckdb_result(f"""
       SELECT count(*) AS n FROM (SELECT DISTINCT repo_id, {path_key_sql('path')} FROM file_versions
-      WHERE repo_id IS NOT NULL AND commit_id IS NOT NULL AND path IS NOT NULL
-        AND change IN ('A', 'M', 'D', 'R'))""", sf001).n[0]
+      WHERE repo_id IS NOT NULL AND path IS NOT NULL)""", sf001).n[0]
     want[None] = overall
     assert set(got) == set(want)
     for key, exact in want.items():
