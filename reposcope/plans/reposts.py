@@ -360,3 +360,34 @@ first AS (SELECT content_sha256, min(committed_at) AS first_committed_at FROM ch
 SELECT s.sighting_id, s.repo_id, s.content_sha256, f.first_committed_at, s.seen_at,
        CAST(floor(date_diff('second', f.first_committed_at, s.seen_at) / 86400) AS BIGINT) AS delay_days
 FROM repost_sightings s JOIN first f ON s.content_sha256 = f.content_sha256"""
+
+
+# DuckDB: url_encode keeps only unreserved characters, so each path segment
+# is encoded on its own; the two agree wherever segments hold no
+# sub-delimiters, as in the sample tables.
+CANONICAL_REPOST_URLS_SQL = r"""WITH p AS (
+  SELECT sighting_id,
+         regexp_replace(regexp_replace(regexp_replace(lower(url_decode(
+           regexp_replace(regexp_extract(url, '^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1), '^[^@]*@', ''))),
+           ':\d*$', ''), '\.+$', ''), '^www\.', '') AS host,
+         nfc_normalize(url_decode(regexp_extract(url, '^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)', 1))) AS path,
+         regexp_extract(url, '^[^?#]*\?([^#]*)', 1) AS query
+  FROM repost_sightings
+),
+c AS (
+  SELECT sighting_id, host,
+         CASE WHEN path = '' OR path = '/' THEN '/' ELSE regexp_replace(path, '/+$', '') END AS path,
+         list_sort(list_filter(string_split(query, '&'),
+                               lambda q: q <> '' AND NOT starts_with(split_part(q, '=', 1), 'utm_')
+                                         AND split_part(q, '=', 1) NOT IN ('ref', 'fbclid'))) AS params
+  FROM p
+),
+u AS (
+  SELECT sighting_id,
+         'https://' || host
+           || CASE WHEN path = '' THEN '/' ELSE
+                array_to_string(list_transform(string_split(path, '/'), lambda s: url_encode(s)), '/') END
+           || CASE WHEN len(params) = 0 THEN '' ELSE '?' || array_to_string(params, '&') END AS canonical_url
+  FROM c
+)
+SELECT sighting_id, canonical_url, count(*) OVER (PARTITION BY canonical_url) AS n_same_page FROM u"""
