@@ -65,6 +65,7 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 
 MIN_CORE_CHARS = 20
 ANCHOR_CHARS = 10
+EDGE_CHARS = 3
 ANCHORS_PER_EXCERPT = 3
 
 
@@ -81,12 +82,37 @@ def excerpt_core(col: Column) -> Column:
 def text_anchors(texts: DataFrame) -> DataFrame:
     """(kind, anchor, content_sha256) for every verified text, distinct.
 
-    Kinds: 'w' whole tokens; 'p' and 's' the first and last ten characters
-    of tokens of at least ten; 'g' every ten-character run inside tokens of
-    at least twenty.  Each is a condition any text containing an excerpt
-    core must meet (see ``core_anchors``).
+    Kinds: 'w' whole tokens; 'b' pairs of adjacent whole tokens; 'e' a
+    whole token with the first three characters of the next; 'f' the last
+    three characters of a token with the next whole token; 'p' and 's' the
+    first and last ten characters of tokens of at least ten; 'g' every
+    ten-character run inside tokens of at least twenty.  Each is a
+    condition any text containing an excerpt core must meet (see
+    ``core_anchors``).
     """
-    tokens = (texts.select("content_sha256", F.explode(F.array_distinct(F.split("norm", " "))).alias("t"))
+    split = texts.select("content_sha256", F.split("norm", " ").alias("toks"))
+    steps = F.sequence(F.lit(1), F.greatest(F.size("toks") - 1, F.lit(1)))
+
+    def adjacent(kind, left, right):
+        return split.select(
+            F.lit(kind).alias("kind"),
+            F.explode(F.array_distinct(F.transform(steps, lambda i: F.concat_ws(
+                " ", left(F.try_element_at("toks", i)), right(F.try_element_at("toks", i + 1))))))
+            .alias("anchor"),
+            "content_sha256").filter(F.col("anchor").contains(" "))
+
+    def whole_token(t):
+        return t
+
+    def head(t):
+        return F.substring(t, 1, EDGE_CHARS)
+
+    def tail(t):
+        return F.substring(t, -EDGE_CHARS, EDGE_CHARS)
+
+    pairs = (adjacent("b", whole_token, whole_token).unionByName(adjacent("e", whole_token, head))
+             .unionByName(adjacent("f", tail, whole_token)))
+    tokens = (split.select("content_sha256", F.explode(F.array_distinct("toks")).alias("t"))
               .filter(F.col("t") != ""))
     n = ANCHOR_CHARS
     whole = tokens.select(F.lit("w").alias("kind"), F.col("t").alias("anchor"), "content_sha256")
@@ -99,28 +125,46 @@ def text_anchors(texts: DataFrame) -> DataFrame:
                      F.explode(F.transform(F.sequence(F.lit(1), F.char_length("t") - F.lit(n - 1)),
                                            lambda i: F.substring("t", i, n))).alias("anchor"),
                      "content_sha256"))
-    return whole.unionByName(prefix).unionByName(suffix).unionByName(grams).distinct()
+    return (whole.unionByName(pairs).unionByName(prefix).unionByName(suffix).unionByName(grams)
+            .distinct())
 
 
 def core_anchors(cores: DataFrame) -> DataFrame:
     """(sighting_id, kind, anchor): conditions a text containing the core must meet.
 
     With tokens c1 .. cn of the core: interior tokens are whole tokens of
-    the text; for n = 2 the longer end is a token prefix (c2) or suffix (c1)
-    of at least ten characters; for n = 1 the core lies inside one token of
-    at least twenty characters and so contains its first ten characters.
+    the text, and adjacent interior tokens are adjacent whole tokens there
+    (used when n >= 4, being far more selective); for n = 3 the middle
+    token is followed by a token starting with c3, or follows a token
+    ending with c1 (their first or last three characters, when that long;
+    else the middle token alone); for n = 2 the longer end
+    is a token prefix (c2) or suffix (c1) of at least ten characters; for
+    n = 1 the core lies inside one token of at least twenty characters and
+    so contains its first ten characters.
     """
     n = ANCHOR_CHARS
     toks = F.split("core", " ")
     c1, c2 = F.element_at(toks, 1), F.element_at(toks, 2)
     interior = F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 2, F.lit(0))),
                            lambda t: F.struct(F.lit("w").alias("kind"), t.alias("anchor")))
+    pairs = F.transform(F.sequence(F.lit(2), F.greatest(F.size(toks) - 2, F.lit(2))),
+                        lambda i: F.struct(F.lit("b").alias("kind"),
+                                           F.concat_ws(" ", F.try_element_at(toks, i),
+                                                       F.try_element_at(toks, i + 1)).alias("anchor")))
     pair = F.when(F.char_length(c2) >= n,
                   F.array(F.struct(F.lit("p").alias("kind"), F.substring(c2, 1, n).alias("anchor")))
                   ).otherwise(F.array(F.struct(F.lit("s").alias("kind"),
                                                F.substring(c1, -n, n).alias("anchor"))))
     single = F.array(F.struct(F.lit("g").alias("kind"), F.substring(c1, 1, n).alias("anchor")))
-    chosen = (F.when(F.size(toks) >= 3, interior).when(F.size(toks) == 2, pair).otherwise(single))
+    c3 = F.element_at(toks, -1)
+    e = EDGE_CHARS
+    three = (F.when(F.char_length(c3) >= e, F.array(F.struct(
+                 F.lit("e").alias("kind"), F.concat_ws(" ", c2, F.substring(c3, 1, e)).alias("anchor"))))
+             .when(F.char_length(c1) >= e, F.array(F.struct(
+                 F.lit("f").alias("kind"), F.concat_ws(" ", F.substring(c1, -e, e), c2).alias("anchor"))))
+             .otherwise(interior))
+    chosen = (F.when(F.size(toks) >= 4, pairs).when(F.size(toks) == 3, three)
+              .when(F.size(toks) == 2, pair).otherwise(single))
     return (cores.select("sighting_id", F.explode(F.array_distinct(chosen)).alias("a"))
             .select("sighting_id", F.col("a.kind").alias("kind"), F.col("a.anchor").alias("anchor")))
 
