@@ -82,7 +82,7 @@ def excerpt_core(col: Column) -> Column:
 def text_anchors(texts: DataFrame) -> DataFrame:
     """(kind, anchor, content_sha256) for every verified text, distinct.
 
-    Kinds: 'w' whole tokens; 'b' pairs of adjacent whole tokens; 'e' a
+    Kinds: 'b' pairs of adjacent whole tokens; 'e' a
     whole token with the first three characters of the next; 'f' the last
     three characters of a token with the next whole token; 'p' and 's' the
     first and last ten characters of tokens of at least ten; 'g' every
@@ -115,7 +115,6 @@ def text_anchors(texts: DataFrame) -> DataFrame:
     tokens = (split.select("content_sha256", F.explode(F.array_distinct("toks")).alias("t"))
               .filter(F.col("t") != ""))
     n = ANCHOR_CHARS
-    whole = tokens.select(F.lit("w").alias("kind"), F.col("t").alias("anchor"), "content_sha256")
     longer = tokens.filter(F.char_length("t") >= n)
     prefix = longer.select(F.lit("p").alias("kind"), F.substring("t", 1, n).alias("anchor"), "content_sha256")
     suffix = longer.select(F.lit("s").alias("kind"), F.expr(f"substring(t, -{n}, {n})").alias("anchor"),
@@ -125,19 +124,19 @@ def text_anchors(texts: DataFrame) -> DataFrame:
                      F.explode(F.transform(F.sequence(F.lit(1), F.char_length("t") - F.lit(n - 1)),
                                            lambda i: F.substring("t", i, n))).alias("anchor"),
                      "content_sha256"))
-    return (whole.unionByName(pairs).unionByName(prefix).unionByName(suffix).unionByName(grams)
-            .distinct())
+    return pairs.unionByName(prefix).unionByName(suffix).unionByName(grams).distinct()
 
 
 def core_anchors(cores: DataFrame) -> DataFrame:
     """(sighting_id, kind, anchor): conditions a text containing the core must meet.
 
     With tokens c1 .. cn of the core: interior tokens are whole tokens of
-    the text, and adjacent interior tokens are adjacent whole tokens there
-    (used when n >= 4, being far more selective); for n = 3 the middle
-    token is followed by a token starting with c3, or follows a token
-    ending with c1 (their first or last three characters, when that long;
-    else the middle token alone); for n = 2 the longer end
+    the text, so for n >= 4 adjacent interior tokens are adjacent whole
+    tokens there; for n = 3 the middle token is followed by a token
+    starting with c3, or follows a token ending with c1 (their first or
+    last three characters, when that long; otherwise the middle token has
+    at least fourteen characters and its first ten start a token); for
+    n = 2 the longer end
     is a token prefix (c2) or suffix (c1) of at least ten characters; for
     n = 1 the core lies inside one token of at least twenty characters and
     so contains its first ten characters.
@@ -145,8 +144,6 @@ def core_anchors(cores: DataFrame) -> DataFrame:
     n = ANCHOR_CHARS
     toks = F.split("core", " ")
     c1, c2 = F.element_at(toks, 1), F.element_at(toks, 2)
-    interior = F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 2, F.lit(0))),
-                           lambda t: F.struct(F.lit("w").alias("kind"), t.alias("anchor")))
     pairs = F.transform(F.sequence(F.lit(2), F.greatest(F.size(toks) - 2, F.lit(2))),
                         lambda i: F.struct(F.lit("b").alias("kind"),
                                            F.concat_ws(" ", F.try_element_at(toks, i),
@@ -162,7 +159,8 @@ def core_anchors(cores: DataFrame) -> DataFrame:
                  F.lit("e").alias("kind"), F.concat_ws(" ", c2, F.substring(c3, 1, e)).alias("anchor"))))
              .when(F.char_length(c1) >= e, F.array(F.struct(
                  F.lit("f").alias("kind"), F.concat_ws(" ", F.substring(c1, -e, e), c2).alias("anchor"))))
-             .otherwise(interior))
+             .otherwise(F.array(F.struct(F.lit("p").alias("kind"),
+                                         F.substring(c2, 1, n).alias("anchor")))))
     chosen = (F.when(F.size(toks) >= 4, pairs).when(F.size(toks) == 3, three)
               .when(F.size(toks) == 2, pair).otherwise(single))
     return (cores.select("sighting_id", F.explode(F.array_distinct(chosen)).alias("a"))
