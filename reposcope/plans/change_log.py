@@ -14,7 +14,7 @@ from reposcope.operators.changes import (
 )
 from reposcope.plans.inputs import changes
 from reposcope.plans.sql_fragments import (
-    CHANGES_CTE, CLEAN_COMMIT_SQL, COMMITS_CTE, MIRROR_KEY_SQL,
+    CHANGES_CTE, COMMITS_CTE, MIRROR_KEY_SQL,
 )
 from reposcope.session import fresh_dir
 from reposcope.sources import read_table, write_table
