@@ -33,10 +33,10 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Each round takes the smallest label among a node's neighbours, then
     jumps every label to its own label (pointer jumping), which shortens
-    chains by half per round.  Labels are checkpointed every round, so the
-    plan stays short however many rounds a long chain needs; the loop ends
-    when no label changes, which a count reports without moving data to
-    the driver.
+    chains by half per round.  Labels are checkpointed every round with
+    their previous value, so the plan stays short however many rounds a
+    long chain needs, and the loop ends when a count over the checkpointed
+    labels finds none changed (no data moves to the driver).
     """
     storage_root(links.sparkSession)
     labels = (links.groupBy("src").agg(F.min("dst").alias("m"))
@@ -46,14 +46,14 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         via_links = (links.join(labels, links.src == labels.node)
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("seen")))
         stepped = (labels.join(via_links, "node", "left")
-                   .select("node", F.least("label", F.coalesce("seen", "label")).alias("label")))
+                   .select("node", F.col("label").alias("before"),
+                           F.least("label", F.coalesce("seen", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, stepped.label == parent.p, "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .select("node", "before", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
-                   .filter(F.col("label") != F.col("before")).count())
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("before")).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels
