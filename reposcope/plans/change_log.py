@@ -246,7 +246,7 @@ def build_mirror_delivery_stats(raw: DataFrame, ch: DataFrame) -> DataFrame:
         count_when(F.col("lag") > F.lit(30 * DAY_MICROS)).alias("n_late"),
         F.count(F.lit(1)).alias("n_lags"))
     target = late.select("mirror", ((F.col("n_lags") + 1) / 2).cast("bigint").alias("rank"))
-    median = rank_select(lagged.join(target, "mirror"), ["mirror"], "lag", "rank", HOUR_MICROS)
+    median = rank_select(lagged, target, ["mirror"], "lag", "rank", [HOUR_MICROS, 1_000_000, 1])
     return (rows.join(per_mirror, "mirror", "left")
             .join(rereports, "mirror", "left")
             .join(late, "mirror", "left")
