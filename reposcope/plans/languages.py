@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reposcope.functions.keys import notice_text
+from reposcope.plans.catalog import build_clean_repositories
+from reposcope.plans.reposts import build_repost_credit_audit
 from reposcope.functions.unicode import nfkc_casefold
 from reposcope.sources import read_table
 
@@ -119,3 +121,36 @@ def notice_language_detection(spark: SparkSession, root: str) -> DataFrame:
     """Detected language of every notice and repost page."""
     return build_notice_language_detection(read_table(spark, root, "repositories"),
                                            read_table(spark, root, "repost_sightings"))
+
+
+def build_credit_requests_by_language(detected: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per notice language: repositories asking for credit and how their copies are credited.
+
+    Both inputs are reduced to one row per repository before they meet, so
+    the final grouping sees one row per repository.
+    """
+    notices = (detected.filter(F.col("source") == "notice")
+               .select(F.col("item_id").alias("repo_id"),
+                       F.coalesce("detected_lang", F.lit("und")).alias("notice_lang")))
+    per_repo = audit.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("n_sightings"),
+        F.count(F.when(F.col("status") == "uncredited", F.lit(1))).alias("n_uncredited"),
+        F.count(F.when(F.col("status") == "credited", F.lit(1))).alias("n_credited"))
+    zero = F.lit(0).cast("bigint")
+    return (notices.join(per_repo, "repo_id", "left")
+            .groupBy("notice_lang")
+            .agg(F.count(F.lit(1)).alias("n_repos"),
+                 F.coalesce(F.sum("n_sightings"), zero).cast("bigint").alias("n_sightings"),
+                 F.coalesce(F.sum("n_credited"), zero).cast("bigint").alias("n_credited"),
+                 F.coalesce(F.sum("n_uncredited"), zero).cast("bigint").alias("n_uncredited"))
+            .withColumn("uncredited_share",
+                        F.when(F.col("n_sightings") > 0, F.col("n_uncredited") / F.col("n_sightings"))))
+
+
+def credit_requests_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Credit requests grouped by the language of the notice, with how copies honour them."""
+    repos = read_table(spark, root, "repositories")
+    sightings = read_table(spark, root, "repost_sightings")
+    detected = build_notice_language_detection(repos, sightings)
+    audit = build_repost_credit_audit(sightings, build_clean_repositories(repos))
+    return build_credit_requests_by_language(detected, audit)

@@ -5,7 +5,9 @@ import random
 from reposcope.plans.attribution import build_fuzzy_excerpt_attribution
 from reposcope.plans.authors import build_bot_commit_detection
 from reposcope.plans.change_log import build_commit_log
-from reposcope.plans.languages import build_notice_language_detection
+from reposcope.plans.catalog import build_clean_repositories
+from reposcope.plans.languages import build_credit_requests_by_language, build_notice_language_detection
+from reposcope.plans.reposts import build_repost_credit_audit
 from reposcope.plans.texts import build_verified_texts
 from reposcope.operators.changes import change_log
 from reposcope.sources.tables import REPOSITORIES, REPOST_SIGHTINGS
@@ -77,3 +79,21 @@ def test_edited_excerpts_find_their_source(spark):
     got = build_fuzzy_excerpt_attribution(spark.createDataFrame(sightings, REPOST_SIGHTINGS), verified)
     top = {r.sighting_id: r.content_sha256 for r in got.filter("rank = 1").collect()}
     assert top == {i: sha(bodies[i]) for i in range(20)}
+
+
+def test_credit_requests_grouped_by_notice_language(spark):
+    # Made-up catalog and sightings.
+    repos = spark.createDataFrame([
+        (1, "ann", "r", T0, None, "Please credit the source when you quote this work."),
+        (2, "bob", "r", T0, None, "Bitte Quelle angeben, alle Inhalte sind eigene Arbeit."),
+        (3, "cy", "r", T0, None, "Please credit me, this is my own work."),
+    ], REPOSITORIES)
+    sightings = spark.createDataFrame([
+        (10, T0, "https://x.example/a", 1, None, "e", "via ann/r", None),
+        (11, T0, "https://x.example/b", 1, None, "e", None, None),
+        (12, T0, "https://x.example/c", 2, None, "e", None, None),
+    ], REPOST_SIGHTINGS)
+    detected = build_notice_language_detection(repos, sightings)
+    audit = build_repost_credit_audit(sightings, build_clean_repositories(repos))
+    got = {r.notice_lang: tuple(r)[1:] for r in build_credit_requests_by_language(detected, audit).collect()}
+    assert got == {"en": (2, 2, 1, 1, 0.5), "de": (1, 1, 0, 1, 1.0)}
