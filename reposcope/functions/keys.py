@@ -83,10 +83,18 @@ def credit_text(col: Column) -> Column:
 def names_owner(text: Column, owner: Column) -> Column:
     """Whether ``text`` contains ``owner`` as a whole token.
 
-    The owner key is quoted literally (\\Q...\\E) inside a pattern whose
-    look-arounds require a non-handle character or the text's edge on both
-    sides.  Null when either side is null.
+    When the owner key consists of handle characters only (the usual case),
+    a whole-token occurrence is exactly one of the text's maximal runs of
+    handle characters, found with one constant split pattern.  Other keys
+    are quoted literally (\\Q...\\E) inside a pattern whose look-arounds
+    require a non-handle character or the text's edge on both sides; that
+    pattern differs per row, so it is kept for the rare keys that need it.
+    Null when either side is null.
     """
+    runs = F.split(text, rf"[^{_HANDLE_CHAR[1:-1]}]+")
     quoted = F.regexp_replace(owner, r"\\E", r"\\E\\\\E\\Q")
     pattern = F.concat(F.lit(f"(?<!{_HANDLE_CHAR})\\Q"), quoted, F.lit(f"\\E(?!{_HANDLE_CHAR})"))
-    return F.regexp(text, pattern)
+    simple = owner.rlike(rf"^{_HANDLE_CHAR}+$")
+    return (F.when(text.isNull() | owner.isNull(), F.lit(None).cast("boolean"))
+            .when(simple, F.array_contains(runs, owner))
+            .otherwise(F.regexp(text, pattern)))
