@@ -47,11 +47,14 @@ BOT_HANDLE = r"(^|[^a-z])bot([^a-z]|$)|\[bot\]$"
 
 
 def message_shape(message):
-    """Message lower-cased with hex runs and digit runs masked, white space collapsed."""
+    """Hash of the whole message lower-cased, hex and digit runs masked, white space collapsed.
+
+    Grouping by the hash keeps the key small however long the message is.
+    """
     m = F.lower(F.coalesce(message, F.lit("")))
     m = F.regexp_replace(m, r"\b[0-9a-f]{7,}\b", "<hex>")
     m = F.regexp_replace(m, r"[0-9]+", "<n>")
-    return F.substring(F.regexp_replace(m, r"\s+", " "), 1, 200)
+    return F.xxhash64(F.regexp_replace(m, r"\s+", " "))
 
 
 def author_features(commits: DataFrame) -> DataFrame:
