@@ -1,4 +1,7 @@
-"""Column functions on hand-written values, including odd spellings."""
+"""Column functions on hand-written values, including odd spellings.
+
+All paths, handles, notices and URLs here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -26,6 +26,7 @@ def _union_find(pairs):
 
 
 def test_chain_star_and_singletons(spark):
+    # Made-up repositories and contents.
     rows, vid, pairs = [], 0, []
     # A chain 100 - 101 - ... - 139, linked by one content per neighbour pair.
     for i in range(100, 139):

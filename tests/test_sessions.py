@@ -25,6 +25,7 @@ def _walk(commits):
 
 
 def test_sessions_match_walk(spark):
+    # Made-up commits.
     commits = [(1, f"a{i}", at(i * 0.5), "Bot", 1) for i in range(200)]        # one long session
     commits += [(1, "b1", at(0), "ann", 2), (1, "b2", at(1), "ANN ", 3),        # exactly 60 minutes
                 (1, "b3", at(2.01), "ann", 1), (1, "b4", at(2.01), "ann", 1),   # a gap, then a tie

@@ -49,6 +49,7 @@ def test_line_statistics_and_canonical_hashes(spark, sf001):
 
 
 def test_verification_reasons(spark):
+    # Made-up fetches, some deliberately cut or corrupted.
     good = "hello\r\nworld\n"
     rows = [
         (sha(good), 1, len(good.encode()), "utf-8", good),
