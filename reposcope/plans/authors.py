@@ -91,7 +91,7 @@ def author_features(commits: DataFrame) -> DataFrame:
 
 
 def build_bot_commit_detection(commits: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per author key: features, handle hint, learned bot probability and verdict."""
+    """Per author key: features, handle hint, learned bot probability and decision."""
     feats = author_features(commits).withColumn(
         "name_hint", F.col("author_key").rlike(BOT_HANDLE)).cache()
     labelled = feats.withColumn("label", F.col("name_hint").cast("double"))
