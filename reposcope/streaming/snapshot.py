@@ -32,7 +32,8 @@ def run_snapshot_stream(spark: SparkSession, source: str, store: str, checkpoint
     records = reader.parquet(versions.stream_path(spark, source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, store, batch)
+        if not batch.isEmpty():
+            merge_batch(batch.sparkSession, store, batch)
 
     writer = (records.writeStream
               .option("checkpointLocation", checkpoint)
