@@ -57,8 +57,6 @@ def run_alert_stream(spark: SparkSession, source: str, clean_repos: DataFrame, t
     state = alert_state(reader.parquet(versions.stream_path(spark, source)), clean_repos)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         session = batch.sparkSession
         upsert_rows(session, f"{table_root}/hosts", batch, HOST_KEY)
         stored = versions.read_latest(session, f"{table_root}/hosts", "table")

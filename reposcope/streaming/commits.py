@@ -60,8 +60,6 @@ def run_commit_stream(spark: SparkSession, source: str, table_root: str, checkpo
     state = change_state(reader.parquet(versions.stream_path(spark, source)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         session = batch.sparkSession
         updated = change_rows(batch)
         upsert_rows(session, f"{table_root}/changes", updated, CHANGE_KEY)
