@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock timestamps without time zone are
@@ -26,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "reposcope",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        # Run outside spark-submit: use the local machine.
+        builder = builder.master("local[*]")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
