@@ -33,12 +33,15 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Each round takes the smallest label among a node's neighbours, then
     jumps every label to its own label (pointer jumping), which shortens
-    chains by half per round.  Labels are checkpointed every round with
+    chains by half per round.  Links are partitioned by source and
+    checkpointed once, so rounds move only labels.  Labels are checkpointed
+    every round with
     their previous value, so the plan stays short however many rounds a
     long chain needs, and the loop ends when a count over the checkpointed
     labels finds none changed (no data moves to the driver).
     """
     storage_root(links.sparkSession)
+    links = links.repartition("src").checkpoint()
     labels = (links.groupBy("src").agg(F.min("dst").alias("m"))
               .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
               .checkpoint())
