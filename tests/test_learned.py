@@ -97,3 +97,27 @@ def test_credit_requests_grouped_by_notice_language(spark):
     audit = build_repost_credit_audit(sightings, build_clean_repositories(repos))
     got = {r.notice_lang: tuple(r)[1:] for r in build_credit_requests_by_language(detected, audit).collect()}
     assert got == {"en": (2, 2, 1, 1, 0.5), "de": (1, 1, 0, 1, 1.0)}
+
+
+def test_attribution_held_out_accuracy(spark, sf001):
+    """Sightings that name their content are held out as labels: the best
+    attribution must be that content for most of them (0.85 at this scale)."""
+    from pyspark.sql import functions as F
+
+    from reposcope.plans.attribution import fuzzy_excerpt_attribution
+    from reposcope.sources import read_table
+
+    verified = build_verified_texts(read_table(spark, sf001, "file_texts")).select(
+        F.col("content_sha256").alias("given"))
+    labelled = (read_table(spark, sf001, "repost_sightings")
+                .join(verified, F.col("content_sha256") == F.col("given"))
+                .select("sighting_id", "given"))
+    best = (fuzzy_excerpt_attribution(spark, sf001).filter("rank = 1")
+            .select("sighting_id", F.col("content_sha256").alias("best")))
+    scored = labelled.join(best, "sighting_id", "left").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.coalesce((F.col("best") == F.col("given")).cast("int"), F.lit(0))).alias("hits"),
+        F.count("best").alias("attributed")).first()
+    assert scored.n > 100
+    assert scored.hits / scored.n >= 0.75
+    assert scored.hits / scored.attributed >= 0.9
