@@ -121,3 +121,10 @@ def test_attribution_held_out_accuracy(spark, sf001):
     assert scored.n > 100
     assert scored.hits / scored.n >= 0.75
     assert scored.hits / scored.attributed >= 0.9
+
+
+def test_only_the_automated_author_is_flagged_on_the_tables(spark, sf001):
+    from reposcope.plans.authors import bot_commit_detection
+
+    flagged = [r.author_key for r in bot_commit_detection(spark, sf001).filter("is_bot").collect()]
+    assert flagged == ["sync-bot"]
