@@ -424,6 +424,54 @@ FROM changes WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R')
 GROUP BY content_sha256 HAVING count(DISTINCT (repo_id, path)) >= 2"""
 
 
+def build_content_origin(ch: DataFrame) -> DataFrame:
+    """Where each content held by two or more repositories first appeared.
+
+    The origin is the earliest change setting the content (by commit time,
+    then first report and version id); changes with a bad clock cannot be
+    placed in time and are not candidates, so a content seen only with bad
+    clocks has no origin.  Two aggregation levels (content+repo, content),
+    each a minimum or count combined map-side, so a content copied into most
+    repositories is never gathered in one task.
+    """
+    setting = ch.filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R"))
+    first = F.when(F.col("committed_at").isNotNull(), F.struct(
+        "committed_at", "first_observed_at", "version_id", "repo_id", "path", "commit_id"))
+    per_repo = setting.groupBy("content_sha256", "repo_id").agg(F.min(first).alias("first"))
+    return (per_repo.groupBy("content_sha256")
+            .agg(F.count(F.lit(1)).alias("n_repos"), F.min("first").alias("origin"),
+                 F.max("first.committed_at").alias("last_repo_first_at"))
+            .filter(F.col("n_repos") >= 2)
+            .select("content_sha256", F.col("origin.repo_id").alias("origin_repo_id"),
+                    F.col("origin.path").alias("origin_path"),
+                    F.col("origin.commit_id").alias("origin_commit_id"),
+                    F.col("origin.committed_at").alias("origin_committed_at"),
+                    "n_repos", "last_repo_first_at"))
+
+
+def content_origin(spark: SparkSession, root: str) -> DataFrame:
+    """First repository, path and commit of every content copied across repositories."""
+    return build_content_origin(changes(spark, root, ["content_sha256", "committed_at"]))
+
+
+CONTENT_ORIGIN_SQL = f"""WITH {CHANGES_CTE},
+setting AS (SELECT * FROM changes WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R')),
+per_content AS (
+  SELECT content_sha256, count(DISTINCT repo_id) AS n_repos FROM setting GROUP BY content_sha256
+  HAVING count(DISTINCT repo_id) >= 2),
+per_repo AS (
+  SELECT content_sha256, repo_id, min(committed_at) AS first_at FROM setting GROUP BY ALL),
+spread AS (SELECT content_sha256, max(first_at) AS last_repo_first_at FROM per_repo GROUP BY ALL),
+origin AS (
+  SELECT content_sha256, repo_id, path, commit_id, committed_at FROM setting
+  WHERE committed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY content_sha256
+                             ORDER BY committed_at, first_observed_at, version_id) = 1)
+SELECT c.content_sha256, o.repo_id AS origin_repo_id, o.path AS origin_path, o.commit_id AS origin_commit_id,
+       o.committed_at AS origin_committed_at, c.n_repos, s.last_repo_first_at
+FROM per_content c JOIN spread s USING (content_sha256) LEFT JOIN origin o USING (content_sha256)"""
+
+
 # ---------------------------------------------------------------- quarantine
 
 def build_file_version_quarantine(raw: DataFrame) -> DataFrame:
