@@ -19,10 +19,12 @@ JOBS: dict[str, Job] = {
         change_log.ingest_file_versions, change_log.file_version_quarantine, change_log.commit_log,
         change_log.author_activity, change_log.repo_daily_activity, change_log.late_change_records,
         change_log.top_active_repositories, change_log.mirror_delivery_stats,
-        change_log.commit_sessions, change_log.shared_contents, change_log.approx_distinct_paths,
+        change_log.commit_sessions, change_log.shared_contents, change_log.content_origin,
+        change_log.approx_distinct_paths,
         change_log.approx_report_lag_quantiles,
         snapshots.file_snapshot_current, snapshots.file_history_intervals,
-        snapshots.inconsistent_change_histories, snapshots.rename_lineage, snapshots.repo_size_summary,
+        snapshots.inconsistent_change_histories, snapshots.rename_lineage, snapshots.rename_aware_history,
+        snapshots.repo_size_summary,
         upsert.upsert_file_snapshot, snapshot.stream_file_snapshot, commits.stream_commit_log,
         alerts.stream_uncredited_repost_alerts,
         texts.ingest_file_texts, texts.refetch_queue, texts.text_canonical_hashes,
