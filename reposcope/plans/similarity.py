@@ -32,20 +32,66 @@ def shingle_sets(verified: DataFrame) -> DataFrame:
             .filter(F.size("shingles") > 0))
 
 
-def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+# Members of one band bucket compared pairwise directly; a larger bucket is
+# split by its members' other band keys first.
+DIRECT_BUCKET_SIZE = 1000
+# Largest number of oversized (band, bucket) keys sent to every task as a
+# broadcast (16 bytes each); beyond it the keys are joined by shuffle.
+BROADCAST_HOT_BUCKETS = 1_000_000
+
+
+def candidate_groups(sets: DataFrame, direct_bucket_size: int = DIRECT_BUCKET_SIZE) -> DataFrame:
+    """(canonical_sha256, band, bucket, sub_band, sub_bucket): groups whose members are compared.
+
+    A band bucket holds texts that agree on five min-hashes.  One of at most
+    ``direct_bucket_size`` members is a group as it is (sub_band -1).  A
+    larger one, such as many templated files, is split: each member joins
+    one group per other band, keyed by that band's bucket too, so a group's
+    members agree on ten min-hashes and are near copies with overwhelming
+    probability.  A pair at Jaccard 0.8 agrees on any one band with
+    probability 0.8^5 = 0.33, so it shares a second band, and with it a
+    split group, with probability 0.996 even when its only small bucket is
+    missing.
+
+    Bucket sizes are counted with a map-side combined aggregate.  The
+    oversized keys are few in practice; they are counted, and broadcast
+    only when there are at most ``BROADCAST_HOT_BUCKETS`` of them, so the
+    bucket rows are not shuffled to be flagged.  Otherwise they are joined by
+    shuffle.
+    """
+    buckets = sets.select("canonical_sha256", "bands", F.posexplode("bands").alias("band", "bucket"))
+    hot = (buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("members"))
+           .filter(F.col("members") > direct_bucket_size)
+           .select("band", "bucket", F.lit(True).alias("hot"))
+           .checkpoint())
+    flags = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_BUCKETS else hot
+    flagged = buckets.join(flags, ["band", "bucket"], "left")
+    direct = (flagged.filter(F.col("hot").isNull())
+              .select("canonical_sha256", "band", "bucket", F.lit(-1).alias("sub_band"),
+                      F.lit(0).cast("bigint").alias("sub_bucket")))
+    split = (flagged.filter(F.col("hot"))
+             .select("canonical_sha256", "band", "bucket",
+                     F.posexplode("bands").alias("sub_band", "sub_bucket"))
+             .filter(F.col("sub_band") != F.col("band")))
+    return direct.unionByName(split)
+
+
+def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
+                               direct_bucket_size: int = DIRECT_BUCKET_SIZE) -> DataFrame:
     """Pairs of distinct canonical texts whose exact shingle Jaccard is at least ``threshold``.
 
-    Candidates are the pairs that share a band bucket: with five min-hashes
-    per band and twenty bands, a pair shares one with probability
-    1 - (1 - J^5)^20, about 0.9996 at J = 0.8 and 0.05 at J = 0.3.  Each
-    candidate is then scored exactly on its two shingle sets, so no reported
-    similarity is estimated.
+    Candidates are the pairs that share a group of ``candidate_groups``: with
+    five min-hashes per band and twenty bands, a pair shares a band bucket
+    with probability 1 - (1 - J^5)^20, about 0.9996 at J = 0.8 and 0.05 at
+    J = 0.3.  Each candidate is then scored exactly on its two shingle sets,
+    so no reported similarity is estimated.
     """
     sets = shingle_sets(verified).checkpoint()
-    buckets = sets.select("canonical_sha256", F.posexplode("bands").alias("band", "bucket"))
-    left = buckets.select(F.col("canonical_sha256").alias("content_a"), "band", "bucket")
-    right = buckets.select(F.col("canonical_sha256").alias("content_b"), "band", "bucket")
-    candidates = (left.join(right, ["band", "bucket"])
+    groups = candidate_groups(sets, direct_bucket_size)
+    key = ["band", "bucket", "sub_band", "sub_bucket"]
+    left = groups.select(F.col("canonical_sha256").alias("content_a"), *key)
+    right = groups.select(F.col("canonical_sha256").alias("content_b"), *key)
+    candidates = (left.join(right, key)
                   .filter(F.col("content_a") < F.col("content_b"))
                   .select("content_a", "content_b").distinct())
     a = sets.select(F.col("canonical_sha256").alias("content_a"), F.col("shingles").alias("sa"))
