@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from reposcope.functions.minhash import text_signature
 from reposcope.functions.unicode import collapse_space, nfkc
 from reposcope.plans.texts import VERIFIED_CTE, build_verified_texts, canonical_text
+from reposcope.session import storage_root
 from reposcope.sources import read_table
 
 # ---------------------------------------------------------------- near duplicates
@@ -59,6 +60,7 @@ def candidate_groups(sets: DataFrame, direct_bucket_size: int = DIRECT_BUCKET_SI
     bucket rows are not shuffled to be flagged.  Otherwise they are joined by
     shuffle.
     """
+    storage_root(sets.sparkSession)
     buckets = sets.select("canonical_sha256", "bands", F.posexplode("bands").alias("band", "bucket"))
     hot = (buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("members"))
            .filter(F.col("members") > direct_bucket_size)
@@ -86,6 +88,7 @@ def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARIT
     J = 0.3.  Each candidate is then scored exactly on its two shingle sets,
     so no reported similarity is estimated.
     """
+    storage_root(verified.sparkSession)
     sets = shingle_sets(verified).checkpoint()
     groups = candidate_groups(sets, direct_bucket_size)
     key = ["band", "bucket", "sub_band", "sub_bucket"]
