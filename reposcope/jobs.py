@@ -32,7 +32,8 @@ JOBS: dict[str, Job] = {
         similarity.match_excerpts_to_texts, attribution.fuzzy_excerpt_attribution,
         catalog.clean_repositories, catalog.license_notice_overview,
         languages.notice_language_detection, languages.credit_requests_by_language,
-        reposts.repost_credit_audit, reposts.uncredited_repost_report, reposts.repost_host_summary,
+        reposts.repost_credit_audit, reposts.origin_credit_audit,
+        reposts.uncredited_repost_report, reposts.repost_host_summary,
         reposts.canonical_repost_urls, reposts.parse_repost_credit, reposts.orphan_references,
         reposts.owner_portfolio, reposts.repost_delay,
         messages.commit_message_terms, graph.content_copy_graph, authors.bot_commit_detection,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -424,6 +424,28 @@ FROM changes WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R')
 GROUP BY content_sha256 HAVING count(DISTINCT (repo_id, path)) >= 2"""
 
 
+def setting_changes(ch: DataFrame) -> DataFrame:
+    """Changes that set a known content at their path (adds, modifications, renames)."""
+    return ch.filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R"))
+
+
+def first_setting() -> Column:
+    """Orderable struct of a setting change; its minimum is the earliest with a valid clock.
+
+    Ordered by commit time, then first report and version id; null for a
+    bad clock, so such changes never win.
+    """
+    return F.when(F.col("committed_at").isNotNull(), F.struct(
+        "committed_at", "first_observed_at", "version_id", "repo_id", "path", "commit_id"))
+
+
+def content_origin_repos(ch: DataFrame) -> DataFrame:
+    """(content_sha256, origin_repo_id) for every content set by a change with a valid clock."""
+    return (setting_changes(ch).groupBy("content_sha256").agg(F.min(first_setting()).alias("origin"))
+            .select("content_sha256", F.col("origin.repo_id").alias("origin_repo_id"))
+            .filter(F.col("origin_repo_id").isNotNull()))
+
+
 def build_content_origin(ch: DataFrame) -> DataFrame:
     """Where each content held by two or more repositories first appeared.
 
@@ -434,10 +456,8 @@ def build_content_origin(ch: DataFrame) -> DataFrame:
     each a minimum or count combined map-side, so a content copied into most
     repositories is never gathered in one task.
     """
-    setting = ch.filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R"))
-    first = F.when(F.col("committed_at").isNotNull(), F.struct(
-        "committed_at", "first_observed_at", "version_id", "repo_id", "path", "commit_id"))
-    per_repo = setting.groupBy("content_sha256", "repo_id").agg(F.min(first).alias("first"))
+    per_repo = setting_changes(ch).groupBy("content_sha256", "repo_id").agg(
+        F.min(first_setting()).alias("first"))
     return (per_repo.groupBy("content_sha256")
             .agg(F.count(F.lit(1)).alias("n_repos"), F.min("first").alias("origin"),
                  F.max("first.committed_at").alias("last_repo_first_at"))

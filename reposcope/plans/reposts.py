@@ -10,7 +10,7 @@ from reposcope.functions.urls import canonical_url
 from reposcope.operators.aggregates import count_when
 from reposcope.operators.changes import EVENT_PAYLOAD
 from reposcope.plans.catalog import CLEAN_REPOSITORIES_CTE, build_clean_repositories
-from reposcope.plans.change_log import build_commit_log
+from reposcope.plans.change_log import build_commit_log, content_origin_repos
 from reposcope.plans.inputs import changes
 from reposcope.plans.snapshots import build_file_snapshot
 from reposcope.plans.sql_fragments import CHANGES_CTE, COMMITS_CTE, EVENTS_CTE, SNAPSHOT_CTE
@@ -391,3 +391,59 @@ u AS (
   FROM c
 )
 SELECT sighting_id, canonical_url, count(*) OVER (PARTITION BY canonical_url) AS n_same_page FROM u"""
+
+
+def build_origin_credit_audit(sightings: DataFrame, clean_repos: DataFrame, origins: DataFrame) -> DataFrame:
+    """Whether each copy credits the repository its content first appeared in.
+
+    A sighting's content may have been copied between repositories before it
+    was reposted, so the repository it was matched to need not be where the
+    content started.  Every sighting with a content that some change set
+    with a valid clock gets the origin repository (``content_origin_repos``)
+    and a status under the same token rule as the credit audit, applied to
+    the origin's owner: 'unknown' when the origin has no owner key in the
+    catalog.  The sightings meet the one-row-per-content origins in an
+    equi-join, so a much-copied content is split by adaptive skew-join
+    handling.
+    """
+    owners = clean_repos.select(F.col("repo_id").alias("origin_repo_id"),
+                                F.col("owner_key").alias("origin_owner_key"))
+    joined = (sightings.filter(F.col("content_sha256").isNotNull())
+              .select("sighting_id", "repo_id", "content_sha256", "credit")
+              .join(origins, "content_sha256")
+              .join(owners, "origin_repo_id", "left"))
+    text = credit_text(F.col("credit"))
+    status = (F.when(F.col("origin_owner_key").isNull(), F.lit("unknown"))
+              .when(F.coalesce(names_owner(text, F.col("origin_owner_key")), F.lit(False)),
+                    F.lit("credited"))
+              .otherwise(F.lit("uncredited")))
+    return joined.select(
+        "sighting_id", F.col("repo_id").alias("matched_repo_id"), "origin_repo_id",
+        F.coalesce(F.col("repo_id") == F.col("origin_repo_id"), F.lit(False)).alias("origin_is_match"),
+        status.alias("origin_status"))
+
+
+def origin_credit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit table: whether each copy credits the repository where its content started."""
+    audit = build_origin_credit_audit(
+        read_table(spark, root, "repost_sightings"),
+        build_clean_repositories(read_table(spark, root, "repositories")),
+        content_origin_repos(changes(spark, root, ["content_sha256", "committed_at"])))
+    return write_table(audit, fresh_dir(spark, "origin_credit_audit"))
+
+
+ORIGIN_CREDIT_AUDIT_SQL = "WITH " + CHANGES_CTE + ", " + CLEAN_REPOSITORIES_CTE + r""",
+origin AS (
+  SELECT content_sha256, repo_id AS origin_repo_id FROM changes
+  WHERE content_sha256 IS NOT NULL AND change IN ('A', 'M', 'R') AND committed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY content_sha256
+                             ORDER BY committed_at, first_observed_at, version_id) = 1)
+SELECT s.sighting_id, s.repo_id AS matched_repo_id, o.origin_repo_id,
+       coalesce(s.repo_id = o.origin_repo_id, false) AS origin_is_match,
+       CASE WHEN c.owner_key IS NULL THEN 'unknown'
+            WHEN regexp_matches(coalesce(trim(lower(nfc_normalize(s.credit))), ''),
+                                '(^|[^\p{L}\p{Nd}_-])' || regexp_escape(c.owner_key) || '($|[^\p{L}\p{Nd}_-])')
+              THEN 'credited'
+            ELSE 'uncredited' END AS origin_status
+FROM repost_sightings s JOIN origin o ON s.content_sha256 = o.content_sha256
+LEFT JOIN clean_repositories c ON c.repo_id = o.origin_repo_id"""

@@ -1,8 +1,11 @@
-"""Content origin checked on built change records."""
+"""Content origin and origin credit checked on built change records."""
 
 from reposcope.operators.changes import change_log
-from reposcope.plans.change_log import build_content_origin
-from tests.rows import at, sha, version, versions_df
+from reposcope.plans.catalog import build_clean_repositories
+from reposcope.plans.change_log import build_content_origin, content_origin_repos
+from reposcope.plans.reposts import build_origin_credit_audit
+from reposcope.sources.tables import REPOSITORIES, REPOST_SIGHTINGS
+from tests.rows import T0, at, sha, version, versions_df
 
 
 def test_origin_is_the_earliest_valid_commit(spark):
@@ -24,3 +27,35 @@ def test_origin_is_the_earliest_valid_commit(spark):
         sha("x"): (2, "src/x.py", "b1", at(3), 3, at(7)),
         sha("z"): (None, None, None, None, 2, None),
     }
+
+
+def test_copies_credit_the_origin(spark):
+    # Made-up handles and records: "x" starts in ann's repository 1 and is
+    # copied into bob's repository 2; "w" starts in repository 3, which the
+    # catalog lacks; "v" was never committed.
+    repos = spark.createDataFrame([(1, "Ann", "notes", T0, None, None), (2, "bob", "wiki", T0, None, None)],
+                                  REPOSITORIES)
+    rows = [
+        version(1, 1, "a1", "x.md", "A", 0, 0, content="x", size=1),
+        version(2, 2, "b1", "x.md", "A", 5, 5, content="x", size=1),
+        version(3, 3, "c1", "w.md", "A", 1, 1, content="w", size=1),
+    ]
+    sightings = spark.createDataFrame([
+        (10, T0, "https://a.example/1", 2, sha("x"), "e", "via ann/notes", None),
+        (11, T0, "https://a.example/2", 2, sha("x"), "e", "via bob/wiki", None),
+        (12, T0, "https://a.example/3", 1, sha("x"), "e", None, None),
+        (13, T0, "https://a.example/4", None, sha("x"), "e", "thanks @Ann", None),
+        (14, T0, "https://a.example/5", 2, sha("w"), "e", "via bob", None),
+        (15, T0, "https://a.example/6", 2, sha("v"), "e", "via bob", None),
+        (16, T0, "https://a.example/7", 2, None, "e", "via bob", None),
+    ], REPOST_SIGHTINGS)
+    origins = content_origin_repos(change_log(versions_df(spark, rows)))
+    got = {r.sighting_id: tuple(r)[1:] for r in build_origin_credit_audit(
+        sightings, build_clean_repositories(repos), origins).collect()}
+    assert got == {
+        10: (2, 1, False, "credited"),
+        11: (2, 1, False, "uncredited"),
+        12: (1, 1, True, "uncredited"),
+        13: (None, 1, False, "credited"),
+        14: (2, 3, False, "unknown"),
+    }
