@@ -424,11 +424,18 @@ def build_origin_credit_audit(sightings: DataFrame, clean_repos: DataFrame, orig
 
 
 def origin_credit_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit table: whether each copy credits the repository where its content started."""
+    """Audit table: whether each copy credits the repository where its content started.
+
+    Only contents that were sighted need an origin, so the change log is
+    cut to them with a semi-join before the per-content minimum; Spark
+    broadcasts the sighted hashes when their measured size allows and joins
+    by shuffle otherwise.
+    """
+    sightings = read_table(spark, root, "repost_sightings")
+    sighted = sightings.filter(F.col("content_sha256").isNotNull()).select("content_sha256").distinct()
+    ch = changes(spark, root, ["content_sha256", "committed_at"]).join(sighted, "content_sha256", "left_semi")
     audit = build_origin_credit_audit(
-        read_table(spark, root, "repost_sightings"),
-        build_clean_repositories(read_table(spark, root, "repositories")),
-        content_origin_repos(changes(spark, root, ["content_sha256", "committed_at"])))
+        sightings, build_clean_repositories(read_table(spark, root, "repositories")), content_origin_repos(ch))
     return write_table(audit, fresh_dir(spark, "origin_credit_audit"))
 
 
