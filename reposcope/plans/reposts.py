@@ -328,15 +328,27 @@ FROM audit WHERE status = 'uncredited' GROUP BY ALL"""
 
 # ---------------------------------------------------------------- repost delay
 
+def changes_of_sighted(ch: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The changes whose content was sighted somewhere.
+
+    A semi-join on the sighted hashes, so per-content work downstream is
+    spent only on contents a sighting needs; Spark broadcasts the hashes
+    when their measured size allows and joins by shuffle otherwise.
+    """
+    sighted = sightings.filter(F.col("content_sha256").isNotNull()).select("content_sha256").distinct()
+    return ch.join(sighted, "content_sha256", "left_semi")
+
+
 def build_repost_delay(sightings: DataFrame, ch: DataFrame) -> DataFrame:
     """Days from a content's first commit to each sighting of a copy of it.
 
-    Contents are reduced to one row each (earliest commit time, combined
-    map-side) before they meet the sightings.  Sightings whose content was
-    never committed with a valid clock are absent; a negative delay means
-    the copy was seen before the recorded commit.
+    The changes are cut to sighted contents, then reduced to one row per
+    content (earliest commit time, combined map-side) before they meet the
+    sightings.  Sightings whose content was never committed with a valid
+    clock are absent; a negative delay means the copy was seen before the
+    recorded commit.
     """
-    first = (ch.filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R")
+    first = (changes_of_sighted(ch, sightings).filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R")
                        & F.col("committed_at").isNotNull())
              .groupBy("content_sha256").agg(F.min("committed_at").alias("first_committed_at")))
     seconds = F.expr("timestampdiff(SECOND, first_committed_at, seen_at)")
@@ -427,13 +439,10 @@ def origin_credit_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit table: whether each copy credits the repository where its content started.
 
     Only contents that were sighted need an origin, so the change log is
-    cut to them with a semi-join before the per-content minimum; Spark
-    broadcasts the sighted hashes when their measured size allows and joins
-    by shuffle otherwise.
+    cut to them (``changes_of_sighted``) before the per-content minimum.
     """
     sightings = read_table(spark, root, "repost_sightings")
-    sighted = sightings.filter(F.col("content_sha256").isNotNull()).select("content_sha256").distinct()
-    ch = changes(spark, root, ["content_sha256", "committed_at"]).join(sighted, "content_sha256", "left_semi")
+    ch = changes_of_sighted(changes(spark, root, ["content_sha256", "committed_at"]), sightings)
     audit = build_origin_credit_audit(
         sightings, build_clean_repositories(read_table(spark, root, "repositories")), content_origin_repos(ch))
     return write_table(audit, fresh_dir(spark, "origin_credit_audit"))
