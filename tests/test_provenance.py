@@ -2,8 +2,9 @@
 
 from reposcope.operators.changes import change_log
 from reposcope.plans.catalog import build_clean_repositories
-from reposcope.plans.change_log import build_content_origin, content_origin_repos
+from reposcope.plans.change_log import build_content_origin, build_shared_contents, content_origin_repos
 from reposcope.plans.reposts import build_origin_credit_audit
+from reposcope.sources import read_table
 from reposcope.sources.tables import REPOSITORIES, REPOST_SIGHTINGS
 from tests.rows import T0, at, sha, version, versions_df
 
@@ -59,3 +60,22 @@ def test_copies_credit_the_origin(spark):
         13: (None, 1, False, "credited"),
         14: (2, 3, False, "unknown"),
     }
+
+
+def _origin_agrees_with_shared_contents(spark, root):
+    ch = change_log(read_table(spark, root, "file_versions")).cache()
+    shared = {r.content_sha256: r for r in build_shared_contents(ch).collect()}
+    origins = build_content_origin(ch).collect()
+    assert origins
+    for o in origins:
+        s = shared[o.content_sha256]
+        assert s.n_repos == o.n_repos
+        assert s.first_seen_at == o.origin_committed_at
+
+
+def test_origin_agrees_with_shared_contents(spark, sf001):
+    _origin_agrees_with_shared_contents(spark, sf001)
+
+
+def test_origin_agrees_with_shared_contents_on_odd_tables(spark, odd):
+    _origin_agrees_with_shared_contents(spark, odd)
