@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.llm import tables, words
@@ -141,6 +141,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.col("a_n") + F.col("b_n") - common)).select("a", "b")
 
 
+def _prefix_postings(sets: DataFrame) -> DataFrame:
+    """The shingles of each set's prefix, rare ones first, with ``rest``: how many of the set follow, itself included."""
+    return sets.select("set_id", "n", "n_unique", F.posexplode("rare_first").alias("at", "token")).select(
+        "set_id", "n", "n_unique", "token", (F.col("n") - F.col("n_unique") - F.col("at")).alias("rest"))
+
+
+def _in_reach(percent: int) -> Column:
+    """Whether two sets could still be similar if the shingle joined on is the first they share.
+
+    The first one of a similar pair always passes; later ones mostly do not, so few pairs come up twice.
+    """
+    return (100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))
+
+
 def _central_pairs(prefixes: DataFrame) -> DataFrame:
     """Every set beside the central set of each of its posting lists.
 
@@ -153,16 +167,16 @@ def _central_pairs(prefixes: DataFrame) -> DataFrame:
 
 
 def _open_pairs(prefixes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a prefix shingle but no component yet, sizes permitting."""
+    """Pairs that share a prefix shingle but no component yet, and are in reach of each other."""
     known = prefixes.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = known.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     known = known.join(mixed.select("token"), "token", "left_semi")
-    a = known.select("token", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"))
+    a = known.select("token", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("rest").alias("a_rest"),
+                     F.col("label").alias("a_label"))
     b = known.select(F.col("token").alias("b_token"), F.col("set_id").alias("b"), F.col("n").alias("b_n"),
-                     F.col("label").alias("b_label"))
+                     F.col("rest").alias("b_rest"), F.col("label").alias("b_label"))
     near = (F.col("token") == F.col("b_token")) & (F.col("a_label") < F.col("b_label"))
-    near &= (100 * F.col("a_n") >= percent * F.col("b_n")) & (100 * F.col("b_n") >= percent * F.col("a_n"))
-    return a.join(b, near).select("a", "b").distinct()
+    return a.join(b, near & _in_reach(percent)).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -183,7 +197,7 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
     postings = (_packed_postings(docs, size, bits).groupBy("hash_range")
                 .applyInPandas(_shared, "set_id long, token long, n_sets long"))
     sets = tables.kept(_linkable(postings, sizes, percent), "linkable-sets")
-    prefixes = sets.select("set_id", "n", "n_unique", F.explode("rare_first").alias("token"))
+    prefixes = _prefix_postings(sets)
     links = tables.kept(_verified(_central_pairs(prefixes), sets, percent), "central-links")
     labels = component_labels(links, "a", "b").withColumnRenamed("node", "set_id")
     rest = tables.kept(_verified(_open_pairs(prefixes, labels, percent), sets, percent), "further-links")
