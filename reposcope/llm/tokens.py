@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-# A blank with no other white space beside it starts a new word for byte-level
+# A blank between two other characters starts a new word for byte-level
 # tokenizers, so a text may be cut there and the pieces encoded one by one.
-UNEVEN_BLANKS = re.compile(r"\s \s|\s\s| \s|\s |^ | $")
-MIXED_BLANKS = re.compile(r"(?<=\S)(?= \S)")
+LONE_BLANKS = re.compile(r"(?<=\S)(?= \S)")
 
 
 def default_tokenizer() -> str:
@@ -16,8 +16,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class UnevenBlanks(Exception):
+    """Not every blank of a text stands alone between two words."""
+
+
 class WordCodes(dict):
-    """Token ids (little-endian, four bytes each) of a word with the blank before it."""
+    """For each word, the token ids (little-endian, four bytes each) of a blank and the word."""
 
     MOST = 1_000_000  # words remembered; later new ones are encoded each time they occur
 
@@ -26,10 +30,13 @@ class WordCodes(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
 
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        import numpy as np
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise UnevenBlanks
+        found = self.ids(" " + word)
         if len(self) < self.MOST:
             self[word] = found
         return found
@@ -37,12 +44,15 @@ class WordCodes(dict):
 
 def encode(codes: WordCodes, text: str) -> bytes:
     """The ids of a whole text, equal to encoding it in one piece."""
-    if not text:
-        return b""
-    if UNEVEN_BLANKS.search(text.replace("\n", "x")) or " \n" in text or "\n " in text:
-        return b"".join(map(codes.__getitem__, MIXED_BLANKS.split(text)))
     first, *rest = text.split(" ")
-    return codes[first] + b"".join([codes[" " + word] for word in rest])
+    try:
+        if first[-1:].isspace():
+            raise UnevenBlanks
+        return (codes.ids(first) if first else b"") + b"".join(map(codes.__getitem__, rest))
+    except UnevenBlanks:
+        first, *rest = LONE_BLANKS.split(text)
+        return codes.ids(first) + b"".join(
+            [codes.ids(part) if part[-1].isspace() else codes[part[1:]] for part in rest])
 
 
 def word_codes(definition: str) -> WordCodes:
