@@ -38,6 +38,8 @@ FRAME_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
                "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "menu",
                "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share",
                "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+# In a name, these say what surrounds or lacks a frame: "with-sidebar", "ad-free".
+NEGATIONS = {"free", "has", "no", "with", "without"}
 
 Line = tuple[str, str, bool]  # what it is compared by, its text, whether it lies in the article
 
@@ -48,10 +50,15 @@ def _frame_name(tag: str, attributes: str, in_article: bool) -> str | None:
         return tag
     if tag in ("html", "body", "main"):
         return None
+    # An outermost article is the main text unless it is a reader's comment.
+    names = {"comment", "comments"} if tag == "article" and not in_article else FRAME_NAMES
     for _, *values in ATTRIBUTE.findall(attributes):
-        for word in re.split(r"[^a-z0-9]+", "".join(values).lower()):
-            if word in FRAME_NAMES:
-                return word
+        for name in "".join(values).lower().split():
+            words = re.split(r"[^a-z0-9]+", name)
+            if not NEGATIONS.intersection(words):
+                for word in (words[0], words[-1]):
+                    if word in names:
+                        return word
     return None
 
 
