@@ -93,7 +93,7 @@ def test_audit_finds_exactly_the_damaged_records(spark):
 
 
 def test_network_prefers_text_like_its_corpus(spark):
-    scrambled = "".join(random.Random(6).choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(2000))
+    scrambled = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz ", k=2000))
     docs = documents(spark).select("doc_id", "text").union(spark.createDataFrame([(12, scrambled)], "doc_id long, text string"))
     numbers, logs = masked_lm.fit(docs)
     score = lambda text: float(logs[np.minimum(np.searchsorted(numbers, w := masked_lm.windows(text)), len(numbers) - 1)][
