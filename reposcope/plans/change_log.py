@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reposcope.functions.keys import author_key, clean_commit_time, mirror_key, path_key
+from reposcope.functions.times import hour_of, micros_between, seconds_between
+from reposcope.functions.unicode import casefold
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
 from reposcope.operators.neighbours import with_neighbours
 from reposcope.operators.changes import (
@@ -23,10 +25,6 @@ DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
 
-def _micros_between(start: str, end: str):
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
-
-
 # ---------------------------------------------------------------- ingest
 
 def write_change_log(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +148,7 @@ def build_repo_daily_activity(ch: DataFrame) -> DataFrame:
     """Commits, changes and distinct authors per repository and commit day."""
     return (ch.filter(F.col("committed_at").isNotNull())
             .select("repo_id", "commit_id", F.to_date("committed_at").alias("day"),
-                    author_key(F.col("author")).alias("author_cf"))
+                    casefold(F.col("author")).alias("author_cf"))
             .groupBy("repo_id", "day")
             .agg(F.countDistinct("commit_id").alias("n_commits"),
                  F.count(F.lit(1)).alias("n_changes"),
@@ -164,7 +162,7 @@ def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 REPO_DAILY_ACTIVITY_SQL = f"""WITH {CHANGES_CTE}
 SELECT repo_id, CAST(committed_at AS DATE) AS day, count(DISTINCT commit_id) AS n_commits,
-       count(*) AS n_changes, count(DISTINCT lower(trim(author))) AS n_authors
+       count(*) AS n_changes, count(DISTINCT lower(author)) AS n_authors
 FROM changes WHERE committed_at IS NOT NULL GROUP BY ALL"""
 
 
@@ -172,7 +170,7 @@ FROM changes WHERE committed_at IS NOT NULL GROUP BY ALL"""
 
 def build_late_change_records(ch: DataFrame) -> DataFrame:
     """Changes first observed more than 30 days after their commit."""
-    lag = _micros_between("committed_at", "first_observed_at")
+    lag = micros_between("committed_at", "first_observed_at")
     return (ch.filter(F.col("committed_at").isNotNull() & (lag > F.lit(30 * DAY_MICROS)))
             .select("repo_id", "commit_id", "path", "change", "committed_at", "first_observed_at",
                     F.floor(lag / F.lit(DAY_MICROS)).cast("bigint").alias("lag_days")))
@@ -240,7 +238,7 @@ def build_mirror_delivery_stats(raw: DataFrame, ch: DataFrame) -> DataFrame:
     rereports = (valid.select("version_id", "mirror").join(kept, "version_id", "left")
                  .groupBy("mirror").agg(count_when(F.col("kept").isNull()).alias("n_rereports")))
     lagged = (distinct.filter(F.col("committed_at").isNotNull())
-              .select("mirror", _micros_between("committed_at", "observed_at").alias("lag")))
+              .select("mirror", micros_between("committed_at", "observed_at").alias("lag")))
     per_mirror = distinct.groupBy("mirror").agg(F.count(F.lit(1)).alias("n_distinct"))
     late = lagged.groupBy("mirror").agg(
         count_when(F.col("lag") > F.lit(30 * DAY_MICROS)).alias("n_late"),
@@ -318,7 +316,7 @@ def build_approx_report_lag_quantiles(raw: DataFrame, accuracy: int = 10000) ->
               .withColumn("committed_at", clean_commit_time(F.col("committed_at")))
               .filter(F.col("committed_at").isNotNull())
               .select(mirror_key(F.col("mirror")).alias("mirror"),
-                      F.expr("timestampdiff(SECOND, committed_at, observed_at)").alias("lag")))
+                      seconds_between("committed_at", "observed_at").alias("lag")))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     per_mirror = lagged.groupBy("mirror").agg(
         F.percentile_approx("lag", qs, accuracy).alias("values"))
@@ -352,9 +350,9 @@ def build_commit_sessions(commits: DataFrame) -> DataFrame:
     timed = (commits.filter(F.col("committed_at").isNotNull() & F.col("author").isNotNull())
              .select("repo_id", "commit_id", "committed_at", "n_files",
                      author_key(F.col("author")).alias("author_key")))
-    hour = F.date_trunc("hour", F.col("committed_at"))
+    hour = hour_of("committed_at")
     linked = with_neighbours(timed, group, ["committed_at", "commit_id"], hour, ["committed_at"])
-    gap = F.expr("timestampdiff(MICROSECOND, prev_committed_at, committed_at)")
+    gap = micros_between("prev_committed_at", "committed_at")
     starts = linked.withColumn("_hour", hour).withColumn(
         "_start", F.when(~F.col("has_prev") | (gap > F.lit(SESSION_GAP_MICROS)), F.col("committed_at")))
     in_hour = Window.partitionBy(*group, "_hour").orderBy("committed_at", "commit_id") \

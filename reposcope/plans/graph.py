@@ -28,7 +28,7 @@ def content_links(ch: DataFrame) -> DataFrame:
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of the node's component.
 
     Each round takes the smallest label among a node's neighbours, then
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     labels = (links.groupBy("src").agg(F.min("dst").alias("m"))
               .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
               .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         via_links = (links.join(labels, links.src == labels.node)
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("seen")))
         stepped = (labels.join(via_links, "node", "left")

@@ -102,7 +102,10 @@ def detect(items: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def build_notice_language_detection(repos: DataFrame, sightings: DataFrame) -> DataFrame:
-    """One row per repository notice and per sighting page, with its detected language."""
+    """One row per repository notice and per sighting page, with its detected language.
+
+    ``language`` is the detected one or, where none is found, the one given with the page.
+    """
     spark = repos.sparkSession
     notices = (repos.select(F.lit("notice").alias("source"), F.col("repo_id").alias("item_id"),
                             notice_text(F.col("notice")).alias("text"),
@@ -111,7 +114,8 @@ def build_notice_language_detection(repos: DataFrame, sightings: DataFrame) -> D
     pages = sightings.select(F.lit("page").alias("source"), F.col("sighting_id").alias("item_id"),
                              F.col("excerpt").alias("text"),
                              F.lower(F.trim("lang")).alias("given_lang"))
-    found = detect(notices.unionByName(pages), function_words(spark))
+    found = detect(notices.unionByName(pages), function_words(spark)).withColumn(
+        "language", F.coalesce("detected_lang", "given_lang"))
     return found.withColumn(
         "agrees", F.when(F.col("given_lang").isNotNull() & F.col("detected_lang").isNotNull(),
                          F.col("given_lang") == F.col("detected_lang")))

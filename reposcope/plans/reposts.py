@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.functions.keys import credit_text, names_owner, owner_key, url_host
+from reposcope.functions.times import seconds_between
+from reposcope.functions.unicode import nfkc_casefold
 from reposcope.functions.urls import canonical_url
 from reposcope.operators.aggregates import count_when
 from reposcope.operators.changes import EVENT_PAYLOAD
@@ -238,7 +240,7 @@ def build_parse_repost_credit(sightings: DataFrame, clean_repos: DataFrame) -> D
                            F.when(F.col("text") == "", None).otherwise(form).alias("credit_form"),
                            owner.alias("named_owner"), name.alias("named_repo"))
     named = (clean_repos.filter(F.col("owner_key").isNotNull())
-             .select(F.col("owner_key").alias("named_owner"), F.lower(F.col("name")).alias("named_repo"),
+             .select(F.col("owner_key").alias("named_owner"), nfkc_casefold(F.col("name")).alias("named_repo"),
                      F.col("repo_id").alias("candidate_id")))
     catalog = named.groupBy("named_owner", "named_repo").agg(
         F.count(F.lit(1)).alias("n_candidates"), F.min("candidate_id").alias("only_id"))
@@ -351,7 +353,7 @@ def build_repost_delay(sightings: DataFrame, ch: DataFrame) -> DataFrame:
     first = (changes_of_sighted(ch, sightings).filter(F.col("content_sha256").isNotNull() & F.col("change").isin("A", "M", "R")
                        & F.col("committed_at").isNotNull())
              .groupBy("content_sha256").agg(F.min("committed_at").alias("first_committed_at")))
-    seconds = F.expr("timestampdiff(SECOND, first_committed_at, seen_at)")
+    seconds = seconds_between("first_committed_at", "seen_at")
     return (sightings.filter(F.col("content_sha256").isNotNull())
             .select("sighting_id", "repo_id", "content_sha256", "seen_at")
             .join(first, "content_sha256")

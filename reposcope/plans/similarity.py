@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reposcope.functions.minhash import text_signature
+from reposcope.functions.shingles import text_shingles
 from reposcope.functions.unicode import collapse_space, nfkc
 from reposcope.plans.texts import VERIFIED_CTE, build_verified_texts, canonical_text
 from reposcope.session import storage_root
@@ -18,84 +18,51 @@ SIMILARITY_THRESHOLD = 0.8
 
 
 def shingle_sets(verified: DataFrame) -> DataFrame:
-    """(canonical_sha256, shingles, bands) per distinct canonical text with five words or more.
-
-    Each distinct canonical text is signed once: its set of 5-word shingles
-    (after NFKC, case folding and white-space collapse) and one MinHash key
-    per band (see ``reposcope.functions.minhash``).
-    """
+    """(canonical_sha256, shingles) per distinct canonical text with five words or more."""
     canon = canonical_text(F.col("text_body"))
     per_text = verified.select(F.sha2(canon, 256).alias("canonical_sha256"), canon.alias("canon"))
     one = per_text.groupBy("canonical_sha256").agg(F.min("canon").alias("canon"))
-    return (one.select("canonical_sha256", text_signature(F.col("canon")).alias("sig"))
-            .select("canonical_sha256", F.col("sig.shingles").alias("shingles"),
-                    F.col("sig.bands").alias("bands"))
+    return (one.select("canonical_sha256", text_shingles(F.col("canon")).alias("shingles"))
             .filter(F.size("shingles") > 0))
 
 
-# Members of one band bucket compared pairwise directly; a larger bucket is
-# split by its members' other band keys first.
-DIRECT_BUCKET_SIZE = 1000
-# Largest number of oversized (band, bucket) keys sent to every task as a
-# broadcast (16 bytes each); beyond it the keys are joined by shuffle.
-BROADCAST_HOT_BUCKETS = 1_000_000
-
-
-def candidate_groups(sets: DataFrame, direct_bucket_size: int = DIRECT_BUCKET_SIZE) -> DataFrame:
-    """(canonical_sha256, band, bucket, sub_band, sub_bucket): groups whose members are compared.
-
-    A band bucket holds texts that agree on five min-hashes.  One of at most
-    ``direct_bucket_size`` members is a group as it is (sub_band -1).  A
-    larger one, such as many templated files, is split: each member joins
-    one group per other band, keyed by that band's bucket too, so a group's
-    members agree on ten min-hashes and are near copies with overwhelming
-    probability.  A pair at Jaccard 0.8 agrees on any one band with
-    probability 0.8^5 = 0.33, so it shares a second band, and with it a
-    split group, with probability 0.996 even when its only small bucket is
-    missing.
-
-    Bucket sizes are counted with a map-side combined aggregate.  The
-    oversized keys are few in practice; they are counted, and broadcast
-    only when there are at most ``BROADCAST_HOT_BUCKETS`` of them, so the
-    bucket rows are not shuffled to be flagged.  Otherwise they are joined by
-    shuffle.
+def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """(canonical_sha256, n, rest, shingle): the shingles by which a text's near copies are found.
+
+    Two texts at the threshold share at least that part of the larger one's
+    shingles.  With shingles ordered rarest first, each must then share one of
+    its first n - ceil(threshold * n) + 1 with the other.  Shingles travel as
+    hashes; those of one text only find nothing and are left out.  ``rest``
+    counts the text's shingles from this one on.
     """
-    storage_root(sets.sparkSession)
-    buckets = sets.select("canonical_sha256", "bands", F.posexplode("bands").alias("band", "bucket"))
-    hot = (buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("members"))
-           .filter(F.col("members") > direct_bucket_size)
-           .select("band", "bucket", F.lit(True).alias("hot"))
-           .checkpoint())
-    flags = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_BUCKETS else hot
-    flagged = buckets.join(flags, ["band", "bucket"], "left")
-    direct = (flagged.filter(F.col("hot").isNull())
-              .select("canonical_sha256", "band", "bucket", F.lit(-1).alias("sub_band"),
-                      F.lit(0).cast("bigint").alias("sub_bucket")))
-    split = (flagged.filter(F.col("hot"))
-             .select("canonical_sha256", "band", "bucket",
-                     F.posexplode("bands").alias("sub_band", "sub_bucket"))
-             .filter(F.col("sub_band") != F.col("band")))
-    return direct.unionByName(split)
-
-
-def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
-                               direct_bucket_size: int = DIRECT_BUCKET_SIZE) -> DataFrame:
+    hashed = sets.select("canonical_sha256", F.size("shingles").alias("n"), F.explode(
+        F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingle"))
+    held = hashed.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
+    ordered = (hashed.join(held, "shingle").groupBy("canonical_sha256", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("ordered")))
+    length = F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1
+    return (ordered.select("canonical_sha256", "n", F.posexplode(F.slice("ordered", 1, length)).alias("at", "s"))
+            .filter(F.col("s.df") > 1)
+            .select("canonical_sha256", "n", (F.col("n") - F.col("at")).alias("rest"), F.col("s.shingle").alias("shingle")))
+
+
+def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Pairs of distinct canonical texts whose exact shingle Jaccard is at least ``threshold``.
 
-    Candidates are the pairs that share a group of ``candidate_groups``: with
-    five min-hashes per band and twenty bands, a pair shares a band bucket
-    with probability 1 - (1 - J^5)^20, about 0.9996 at J = 0.8 and 0.05 at
-    J = 0.3.  Each candidate is then scored exactly on its two shingle sets,
-    so no reported similarity is estimated.
+    Candidates share a rare shingle (see ``rare_shingles``) from which on both
+    have enough shingles left to reach the threshold; the first shingle that a
+    similar pair shares always passes, so no pair is lost.  Each candidate is
+    then scored exactly on its two shingle sets.
     """
     storage_root(verified.sparkSession)
     sets = shingle_sets(verified).checkpoint()
-    groups = candidate_groups(sets, direct_bucket_size)
-    key = ["band", "bucket", "sub_band", "sub_bucket"]
-    left = groups.select(F.col("canonical_sha256").alias("content_a"), *key)
-    right = groups.select(F.col("canonical_sha256").alias("content_b"), *key)
-    candidates = (left.join(right, key)
-                  .filter(F.col("content_a") < F.col("content_b"))
+    rare = rare_shingles(sets, threshold).checkpoint()
+    left = rare.select(F.col("canonical_sha256").alias("content_a"), F.col("n").alias("na"),
+                       F.col("rest").alias("ra"), "shingle")
+    right = rare.select(F.col("canonical_sha256").alias("content_b"), F.col("n").alias("nb"),
+                        F.col("rest").alias("rb"), F.col("shingle").alias("other"))
+    reach = (1 + threshold) * F.least("ra", "rb") >= threshold * (F.col("na") + F.col("nb")) - 1e-6
+    candidates = (left.join(right, (F.col("shingle") == F.col("other")) & (F.col("content_a") < F.col("content_b")) & reach)
                   .select("content_a", "content_b").distinct())
     a = sets.select(F.col("canonical_sha256").alias("content_a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("canonical_sha256").alias("content_b"), F.col("shingles").alias("sb"))
@@ -129,7 +96,7 @@ def excerpt_core(col: Column) -> Column:
 
 
 def text_anchors(texts: DataFrame) -> DataFrame:
-    """(kind, anchor, content_sha256) for every verified text, distinct.
+    """(kind, anchor, content_sha256) for every verified text, possibly repeated.
 
     Kinds: 'b' pairs of adjacent whole tokens; 'e' a
     whole token with the first three characters of the next; 'f' the last
@@ -173,7 +140,7 @@ def text_anchors(texts: DataFrame) -> DataFrame:
                      F.explode(F.transform(F.sequence(F.lit(1), F.char_length("t") - F.lit(n - 1)),
                                            lambda i: F.substring("t", i, n))).alias("anchor"),
                      "content_sha256"))
-    return pairs.unionByName(prefix).unionByName(suffix).unionByName(grams).distinct()
+    return pairs.unionByName(prefix).unionByName(suffix).unionByName(grams)
 
 
 def core_anchors(cores: DataFrame) -> DataFrame:
@@ -221,15 +188,19 @@ def build_match_excerpts_to_texts(sightings: DataFrame, verified: DataFrame) ->
 
     Candidate texts must hold the excerpt's rarest anchors (at most three,
     ranked by how many texts hold them); every candidate is then checked
-    with an exact substring test, so the anchors only prune.
+    with an exact substring test, so the anchors only prune.  Only anchors
+    that some excerpt has are indexed.
     """
+    storage_root(verified.sparkSession)
     texts = verified.select("content_sha256", normalized(F.col("text_body")).alias("norm")).checkpoint()
     cores = (sightings.select("sighting_id", F.col("content_sha256").alias("given"),
                               excerpt_core(F.col("excerpt")).alias("core"))
              .filter(F.char_length("core") >= MIN_CORE_CHARS))
-    postings = text_anchors(texts)
+    needed = core_anchors(cores).checkpoint()
+    postings = (text_anchors(texts).join(needed.select("kind", "anchor").distinct(), ["kind", "anchor"], "left_semi")
+                .distinct().checkpoint())
     df = postings.groupBy("kind", "anchor").agg(F.count(F.lit(1)).alias("df"))
-    wanted = core_anchors(cores).join(df, ["kind", "anchor"], "left").fillna(0, ["df"])
+    wanted = needed.join(df, ["kind", "anchor"], "left").fillna(0, ["df"])
     rank = Window.partitionBy("sighting_id").orderBy("df", "kind", "anchor")
     chosen = (wanted.withColumn("r", F.row_number().over(rank))
               .filter(F.col("r") <= ANCHORS_PER_EXCERPT))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reposcope.functions.times import hour_of
 from reposcope.plans.catalog import build_clean_repositories
 from reposcope.plans.reposts import build_repost_credit_audit
 from reposcope.session import fresh_dir
@@ -31,7 +32,7 @@ def alert_state(sightings: DataFrame, clean_repos: DataFrame) -> DataFrame:
     audit = build_repost_credit_audit(sightings, clean_repos)
     return (audit.filter(F.col("status") == "uncredited")
             .groupBy("repo_id",
-                     F.date_trunc("hour", "seen_at").cast("timestamp_ntz").alias("window_start"),
+                     hour_of("seen_at").alias("window_start"),
                      "host")
             .agg(F.count(F.lit(1)).alias("n_uncredited")))
 

@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from reposcope.plans import similarity, texts
+from reposcope.plans import texts
 from reposcope.plans.similarity import build_near_duplicate_texts
 from reposcope.sources import read_table
 from tests.rows import sha, texts_df
@@ -76,12 +76,8 @@ def _words(n, rng):
     return [rng.choice(vocab) for _ in range(n)]
 
 
-@pytest.mark.parametrize("direct_bucket_size,broadcast_limit", [(1000, 1_000_000), (1, 1_000_000), (1, -1)])
-def test_near_duplicates_against_brute_force(spark, monkeypatch, direct_bucket_size, broadcast_limit):
+def test_near_duplicates_against_brute_force(spark):
     # Made-up texts: originals, lightly edited copies, and unrelated texts.
-    # A bucket size of one sends every shared bucket through the split path;
-    # a negative broadcast limit flags the split buckets by a shuffle join.
-    monkeypatch.setattr(similarity, "BROADCAST_HOT_BUCKETS", broadcast_limit)
     rng = random.Random(7)
     bodies = []
     for _ in range(12):
@@ -95,8 +91,7 @@ def test_near_duplicates_against_brute_force(spark, monkeypatch, direct_bucket_s
     bodies += ["too short", "Too  Short\n", "Ａ b c d e f g"]
     rows = [(sha(b), i, len(b.encode()), None, b) for i, b in enumerate(bodies)]
     got = {(r.content_a, r.content_b): r.similarity
-           for r in build_near_duplicate_texts(texts.build_verified_texts(texts_df(spark, rows)),
-                                                   direct_bucket_size=direct_bucket_size).collect()}
+           for r in build_near_duplicate_texts(texts.build_verified_texts(texts_df(spark, rows))).collect()}
 
     def shingles(t):
         w = unicodedata.normalize("NFKC", _canonical(t)).casefold().split()
@@ -110,6 +105,5 @@ def test_near_duplicates_against_brute_force(spark, monkeypatch, direct_bucket_s
         truth[(a, b)] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
     want = {p for p, j in truth.items() if j >= 0.8}
     assert want, "the built rows hold near copies"
-    assert len(want & set(got)) >= 0.9 * len(want)
-    assert all(j >= 0.7 for j in got.values())
+    assert set(got) == want
     assert all(abs(truth[p] - j) < 1e-12 for p, j in got.items())
