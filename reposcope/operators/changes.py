@@ -107,6 +107,14 @@ def dedupe_changes(keyed: DataFrame) -> DataFrame:
                                if c in kept or c in CHANGE_KEY or c in ("n_reports", "n_mirrors")])
 
 
+def first_records(rows: DataFrame) -> DataFrame:
+    """The first observed row of every change, from rows that may hold a change several times."""
+    first = ["first_observed_at", "version_id"]
+    values = first + [c for c in rows.columns if c not in CHANGE_KEY + first]
+    return (rows.groupBy(*CHANGE_KEY).agg(F.min(F.struct(*values)).alias("first"))
+            .select(*CHANGE_KEY, *[F.col(f"first.{c}").alias(c) for c in values]))
+
+
 def change_log(raw: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Deduplicated change log of the valid raw records, carrying ``payload`` (default: all)."""
     valid, _ = split_invalid(raw)

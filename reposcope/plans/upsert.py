@@ -1,27 +1,10 @@
 """Merging new change records into the stored file snapshot.
 
-The store keeps three tables per version:
-
-* ``changes``: the clean change log, one row per change with its kept
-  (first observed) record; it lets a later batch recognise repeats and
-  re-reports of changes already applied.
-* ``state``: the last event of every file ever touched, removals included,
-  with its ordering fields; a late record only wins where it is the latest
-  event of its file.
-* ``snapshot``: the live files, the rows of ``state`` whose last event sets
-  the file.
-
-A batch is merged exactly:
-
-1. its records are validated and collapsed to changes;
-2. changes already stored with the same kept record are dropped, so a
-   repeated or re-applied batch changes nothing;
-3. for files whose new events are all new changes, the file's next state is
-   the later of its stored state and the batch's events (the maximum over
-   event order is associative);
-4. when a batch holds an earlier-observed record of a stored change, that
-   change's order moves, so the files it touches are recomputed from the
-   merged change log.
+The store (see ``reposcope.sources.batches``) takes in each batch's records,
+collapsed to one row per change.  Folding keeps the first observed record of
+every change, so repeats, re-reports and re-applied batches change nothing,
+and a late record wins only where it is the latest event of its file.
+Compaction stores the folded changes and the snapshot derived from them.
 """
 
 from __future__ import annotations
@@ -31,109 +14,31 @@ from pyspark.sql import functions as F
 
 from reposcope.operators.aggregates import with_scalar
 from reposcope.operators.changes import (
-    CHANGE_KEY, EVENT_PAYLOAD, dedupe_changes, keyed_records, split_invalid,
-)
-from reposcope.operators.events import (
-    FILE_KEY, ORDER_FIELDS, STATE_FIELDS, file_events, last_events, live_files,
+    CHANGE_KEY, EVENT_PAYLOAD, dedupe_changes, first_records, keyed_records, split_invalid,
 )
+from reposcope.plans.snapshots import build_file_snapshot
 from reposcope.session import fresh_dir
-from reposcope.sources import read_table, versions
-from reposcope.sources.tables import FILE_VERSIONS
+from reposcope.sources import read_table
+from reposcope.sources.batches import BatchTable
 
-# The stored change log keeps what file events need, not authors or messages.
-STORE_CHANGE_COLUMNS = ["version_id", "repo_id", "commit_id", "path", "change", "old_path",
-                        "content_sha256", "size_bytes", "committed_at", "first_observed_at"]
-STATE_COLUMNS = FILE_KEY + ORDER_FIELDS + STATE_FIELDS
-_KEPT = ["first_observed_at", "version_id"]
+# The stored changes keep what file events need, not authors or messages.
+SNAPSHOT_TABLE = BatchTable(
+    schema="repo_id long, commit_id string, path string, change string, first_observed_at timestamp_ntz, "
+           "version_id long, old_path string, content_sha256 string, size_bytes long, committed_at timestamp_ntz",
+    fold=first_records, view=build_file_snapshot)
 
 
-def batch_changes(raw: DataFrame) -> DataFrame:
-    """The valid records of a batch collapsed to one row per change."""
+def merge_batch(spark: SparkSession, store: str, raw: DataFrame) -> str:
+    """Add raw change records to the store; returns the folder written for them."""
     valid, _ = split_invalid(raw)
-    return dedupe_changes(keyed_records(valid, EVENT_PAYLOAD)).select(*STORE_CHANGE_COLUMNS)
-
-
-def empty_changes(spark: SparkSession) -> DataFrame:
-    return batch_changes(spark.createDataFrame([], FILE_VERSIONS))
-
-
-def empty_state(spark: SparkSession) -> DataFrame:
-    return last_events(file_events(empty_changes(spark))).select(*STATE_COLUMNS)
-
-
-def merge_changes(old: DataFrame, batch: DataFrame,
-                  delta: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(merged change log, delta, replaced).
-
-    ``delta`` holds the changes whose kept record is new: new change keys
-    and stored changes for which the batch has an earlier record.
-    ``replaced`` holds the stored rows those earlier records displace.
-    Only stored changes sharing a key with the batch take part in the
-    re-aggregation.  A ``delta`` computed earlier may be passed back in.
-    """
-    touched_old = old.join(batch.select(*CHANGE_KEY), CHANGE_KEY, "left_semi")
-    payload = [c for c in STORE_CHANGE_COLUMNS if c not in CHANGE_KEY and c not in _KEPT]
-    merged = (touched_old.unionByName(batch)
-              .groupBy(*CHANGE_KEY)
-              .agg(F.min(F.struct(*_KEPT, *payload)).alias("k"))
-              .select(*CHANGE_KEY, *[F.col(f"k.{c}").alias(c) for c in _KEPT + payload])
-              .select(*STORE_CHANGE_COLUMNS))
-    if delta is None:
-        delta = merged.join(old.select(*CHANGE_KEY, *_KEPT), CHANGE_KEY + _KEPT, "left_anti")
-    replaced = touched_old.join(delta.select(*CHANGE_KEY), CHANGE_KEY, "left_semi")
-    log = old.join(delta.select(*CHANGE_KEY), CHANGE_KEY, "left_anti").unionByName(delta)
-    return log, delta, replaced
-
-
-def merge_state(old_state: DataFrame, log: DataFrame, delta: DataFrame,
-                replaced: DataFrame, recompute: bool) -> DataFrame:
-    """Next per-file state from the stored state and the batch's new changes."""
-    new_events = file_events(delta).select(*STATE_COLUMNS)
-    state = last_events(old_state.unionByName(new_events)).select(*STATE_COLUMNS)
-    if not recompute:
-        return state
-    displacing = delta.join(replaced.select(*CHANGE_KEY), CHANGE_KEY, "left_semi")
-    moved = (file_events(replaced).select(*FILE_KEY)
-             .unionByName(file_events(displacing).select(*FILE_KEY))
-             .distinct())
-    redone = last_events(file_events(log).join(moved, FILE_KEY, "left_semi")).select(*STATE_COLUMNS)
-    return state.join(moved, FILE_KEY, "left_anti").unionByName(redone)
-
-
-def merge_batch(spark: SparkSession, store: str, raw: DataFrame) -> dict[str, DataFrame]:
-    """Merge raw change records into the store and commit a new version.
-
-    The batch's changes and the delta are written first, so the later
-    tables of the version read them back instead of recomputing them.
-    Returns the tables of the new version (``batch``, ``delta``,
-    ``changes``, ``state``, ``snapshot``), each read back from storage.
-    """
-    number, folder = versions.latest(spark, store)
-    if folder is None:
-        old_log, old_state = empty_changes(spark), empty_state(spark)
-    else:
-        old_log = spark.read.parquet(f"{folder}/changes")
-        old_state = spark.read.parquet(f"{folder}/state")
-    target = versions.new_version_dir(store, number + 1)
-    written = versions.write_tables(target, [("batch", batch_changes(raw))])
-    log, delta, replaced = merge_changes(old_log, written["batch"])
-    written.update(versions.write_tables(target, [("delta", delta)]))
-    log, delta, replaced = merge_changes(old_log, written["batch"], written["delta"])
-    recompute = not replaced.isEmpty()
-    written.update(versions.write_tables(target, [("changes", log)]))
-    state = merge_state(old_state, written["changes"], delta, replaced, recompute)
-    written.update(versions.write_tables(target, [("state", state)]))
-    written.update(versions.write_tables(target, [("snapshot", live_files(written["state"]))]))
-    versions.commit(spark, target)
-    return written
+    batch = dedupe_changes(keyed_records(valid, EVENT_PAYLOAD))
+    return SNAPSHOT_TABLE.add(spark, store, batch.select(
+        *CHANGE_KEY, "first_observed_at", "version_id", *EVENT_PAYLOAD))
 
 
 def stored_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """Live files of the latest committed version of the store."""
-    snap = versions.read_latest(spark, store, "snapshot")
-    if snap is None:
-        return live_files(empty_state(spark))
-    return snap
+    """Live files after all batches merged so far."""
+    return SNAPSHOT_TABLE.read(spark, store)
 
 
 def split_at_median(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +52,9 @@ def split_at_median(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def upsert_file_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Build the stored snapshot from the older half of the records, then merge the newer half."""
-    raw = read_table(spark, root, "file_versions")
-    older, newer = split_at_median(raw)
+    older, newer = split_at_median(read_table(spark, root, "file_versions"))
     store = fresh_dir(spark, "file_snapshot_store")
     merge_batch(spark, store, older)
-    return merge_batch(spark, store, newer)["snapshot"]
+    SNAPSHOT_TABLE.compact(spark, store)
+    merge_batch(spark, store, newer)
+    return SNAPSHOT_TABLE.compact(spark, store)

@@ -4,10 +4,9 @@ Sightings are audited as they arrive by a stream-static join with the
 cleaned catalog, and uncredited ones are counted per (repository, hour of
 seen_at, host) in a stateful aggregation: one count per key.  No watermark
 is set, so a sighting that arrives late still updates its hour.  After
-every batch the updated counts are upserted into a stored per-host table,
-and the alert rows of the touched (repository, hour) pairs are recomputed
-from it by aggregation and upserted into the alert table.  Updated rows
-carry full values, which makes a replayed batch harmless.
+every batch the updated counts are added to the stored table, and nothing
+else is written.  Counts only grow, so readers take the largest of each key
+and sum them to alert rows; a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from reposcope.functions.times import hour_of
 from reposcope.plans.catalog import build_clean_repositories
 from reposcope.plans.reposts import build_repost_credit_audit
 from reposcope.session import fresh_dir
-from reposcope.sources import read_table, versions
+from reposcope.sources import read_table
+from reposcope.sources.batches import BatchTable, stream_path
 from reposcope.sources.tables import REPOST_SIGHTINGS, table_path
-from reposcope.streaming.sink import read_table_version, upsert_rows, use_state_store
+from reposcope.streaming.sink import use_state_store
 
 ALERT_KEY = ["repo_id", "window_start"]
 HOST_KEY = ALERT_KEY + ["host"]
@@ -44,38 +44,34 @@ def alert_rows(per_host: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_hosts"))
 
 
+ALERT_TABLE = BatchTable(
+    schema="repo_id long, window_start timestamp_ntz, host string, n_uncredited long",
+    fold=lambda rows: rows.groupBy(*HOST_KEY).agg(F.max("n_uncredited").alias("n_uncredited")),
+    view=alert_rows)
+
+
 def run_alert_stream(spark: SparkSession, source: str, clean_repos: DataFrame, table_root: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
                      available_now: bool = True):
-    """Start the alert stream over sighting files at ``source``; returns the started query.
-
-    ``table_root`` holds two versioned tables: ``hosts`` and ``alerts``.
-    """
+    """Start the stream that keeps the alert table at ``table_root``; returns the started query."""
     use_state_store(spark)
     reader = spark.readStream.schema(REPOST_SIGHTINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state = alert_state(reader.parquet(versions.stream_path(spark, source)), clean_repos)
+    state = alert_state(reader.parquet(stream_path(spark, source)), clean_repos)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        upsert_rows(session, f"{table_root}/hosts", batch, HOST_KEY)
-        stored = versions.read_latest(session, f"{table_root}/hosts", "table")
-        touched = versions.read_latest(session, f"{table_root}/hosts", "updates") \
-            .select(*ALERT_KEY).distinct()
-        rows = alert_rows(stored.join(touched, ALERT_KEY, "left_semi"))
-        upsert_rows(session, f"{table_root}/alerts", rows, ALERT_KEY)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        ALERT_TABLE.add(batch.sparkSession, table_root, batch)
 
     writer = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+              .option("checkpointLocation", checkpoint).foreachBatch(add))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def stored_alerts(spark: SparkSession, table_root: str, clean_repos: DataFrame) -> DataFrame:
-    """Latest committed alert table under ``table_root``."""
-    empty = alert_rows(alert_state(spark.createDataFrame([], REPOST_SIGHTINGS), clean_repos))
-    return read_table_version(spark, f"{table_root}/alerts", empty)
+def stored_alerts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Alert table after all batches added so far."""
+    return ALERT_TABLE.read(spark, table_root)
 
 
 def stream_uncredited_repost_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -85,5 +81,4 @@ def stream_uncredited_repost_alerts(spark: SparkSession, root: str) -> DataFrame
     query = run_alert_stream(spark, table_path(root, "repost_sightings"), clean,
                              f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return stored_alerts(spark, f"{work}/table", clean)
-
+    return ALERT_TABLE.compact(spark, f"{work}/table")

@@ -6,12 +6,10 @@ whatever the size of the commit.  Repeats and re-reports arriving at any
 delay only update that struct, so nothing counts twice; no watermark is
 set, since re-reports may arrive at any delay.
 
-After every micro-batch the changed changes are upserted into a stored
-change table, and the rows of the commits they belong to are recomputed
-from it with the same aggregation as the batch commit log (combined
-map-side, so a commit with very many files is not collected anywhere) and
-upserted into the commit table.  Updated rows carry full values, which
-makes a replayed batch harmless.
+After every micro-batch the changes it touched are added to the stored
+table, and nothing else is written.  Readers fold them to one row per change
+and aggregate those to commits as the batch commit log does.  Updated rows
+carry full values, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -20,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.operators.changes import (
-    CHANGE_KEY, COMMIT_PAYLOAD, keyed_records, split_invalid,
+    CHANGE_KEY, COMMIT_PAYLOAD, first_records, keyed_records, split_invalid,
 )
 from reposcope.plans.change_log import build_commit_log
 from reposcope.session import fresh_dir
-from reposcope.sources import versions
+from reposcope.sources.batches import BatchTable, stream_path
 from reposcope.sources.tables import FILE_VERSIONS, table_path
-from reposcope.streaming.sink import read_table_version, upsert_rows, use_state_store
+from reposcope.streaming.sink import use_state_store
 
-COMMIT_KEY = ["repo_id", "commit_id"]
+COMMIT_TABLE = BatchTable(
+    schema="repo_id long, commit_id string, path string, change string, version_id long, "
+           "first_observed_at timestamp_ntz, size_bytes long, author string, message string, "
+           "committed_at timestamp_ntz",
+    fold=first_records, view=build_commit_log)
 _FIRST = ["observed_at", "version_id"] + [c for c in COMMIT_PAYLOAD]
 
 
@@ -49,36 +51,25 @@ def change_rows(state: DataFrame) -> DataFrame:
 
 def run_commit_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the commit-table stream from ``source``; returns the started query.
-
-    ``table_root`` holds two versioned tables: ``changes`` and ``commits``.
-    """
+    """Start the stream that keeps the commit table at ``table_root``; returns the started query."""
     use_state_store(spark)
     reader = spark.readStream.schema(FILE_VERSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state = change_state(reader.parquet(versions.stream_path(spark, source)))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        updated = change_rows(batch)
-        upsert_rows(session, f"{table_root}/changes", updated, CHANGE_KEY)
-        stored = versions.read_latest(session, f"{table_root}/changes", "table")
-        touched = versions.read_latest(session, f"{table_root}/changes", "updates") \
-            .select(*COMMIT_KEY).distinct()
-        commits = build_commit_log(stored.join(touched, COMMIT_KEY, "left_semi"))
-        upsert_rows(session, f"{table_root}/commits", commits, COMMIT_KEY)
+    state = change_state(reader.parquet(stream_path(spark, source)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        COMMIT_TABLE.add(batch.sparkSession, table_root, change_rows(batch))
 
     writer = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+              .option("checkpointLocation", checkpoint).foreachBatch(add))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def stored_commits(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest committed commit table under ``table_root``."""
-    empty = build_commit_log(change_rows(change_state(spark.createDataFrame([], FILE_VERSIONS))))
-    return read_table_version(spark, f"{table_root}/commits", empty)
+    """Commit table after all batches added so far."""
+    return COMMIT_TABLE.read(spark, table_root)
 
 
 def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
@@ -87,4 +78,4 @@ def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
     query = run_commit_stream(spark, table_path(root, "file_versions"), f"{work}/table",
                               f"{work}/checkpoint")
     query.awaitTermination()
-    return stored_commits(spark, f"{work}/table")
+    return COMMIT_TABLE.compact(spark, f"{work}/table")

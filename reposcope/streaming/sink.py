@@ -1,16 +1,8 @@
-"""Upsert sink for streaming aggregates.
-
-A streaming aggregation in update mode emits, per micro-batch, the full
-current value of every key it changed.  Writing them over the stored table
-(replace the rows of those keys, keep the rest) is therefore idempotent: a
-batch replayed after a failure writes the same version again.
-"""
+"""State store settings of the streaming aggregations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from reposcope.sources import versions
+from pyspark.sql import SparkSession
 
 # Streaming state lives in RocksDB on the executors' local disks and is
 # checkpointed with the query, so state larger than memory survives restarts.
@@ -23,24 +15,3 @@ STATE_STORE = {
 def use_state_store(spark: SparkSession) -> None:
     for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
-
-
-def upsert_rows(spark: SparkSession, table_root: str, updates: DataFrame, key: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in the versioned table and commit a new version."""
-    number, folder = versions.latest(spark, table_root)
-    target = versions.new_version_dir(table_root, number + 1)
-    written = versions.write_tables(target, [("updates", updates)])
-    fresh = written["updates"]
-    if folder is None:
-        merged = fresh
-    else:
-        old = spark.read.parquet(f"{folder}/table")
-        merged = old.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
-    versions.write_tables(target, [("table", merged)])
-    versions.commit(spark, target)
-
-
-def read_table_version(spark: SparkSession, table_root: str, empty: DataFrame) -> DataFrame:
-    """Latest committed rows of a versioned table, or ``empty`` when nothing was written."""
-    table = versions.read_latest(spark, table_root, "table")
-    return empty if table is None else table.select(*empty.columns)

@@ -1,21 +1,21 @@
 """File snapshot kept current from change records read as a stream.
 
-Each micro-batch is merged into the versioned snapshot store with the same
-exact merge as the batch upsert (``reposcope.plans.upsert``).  The stream's
-checkpoint records which input files were consumed; the store records what
-was merged.  A restart resumes from the checkpoint, and a replayed batch
-merges to the same tables, because the merge drops changes already stored
-with the same kept record.  No watermark is set, so records arriving years
-after their commit are never dropped.
+Each micro-batch is added to the snapshot store exactly as the batch upsert
+does (``reposcope.plans.upsert``), so it writes only its own changes.  The
+stream's checkpoint records which input files were consumed.  A restart
+resumes from it, and a replayed batch changes nothing, because folding keeps
+one record per change.  No watermark is set, so records arriving years after
+their commit are never dropped.  A stream that keeps running leaves the
+folding to a separate job that calls ``SNAPSHOT_TABLE.compact``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reposcope.plans.upsert import merge_batch, stored_snapshot
+from reposcope.plans.upsert import SNAPSHOT_TABLE, merge_batch
 from reposcope.session import fresh_dir
-from reposcope.sources import versions
+from reposcope.sources.batches import stream_path
 from reposcope.sources.tables import FILE_VERSIONS, table_path
 
 
@@ -29,7 +29,7 @@ def run_snapshot_stream(spark: SparkSession, source: str, store: str, checkpoint
     reader = spark.readStream.schema(FILE_VERSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(versions.stream_path(spark, source))
+    records = reader.parquet(stream_path(spark, source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -48,4 +48,4 @@ def stream_file_snapshot(spark: SparkSession, root: str) -> DataFrame:
     query = run_snapshot_stream(spark, table_path(root, "file_versions"), f"{work}/store",
                                 f"{work}/checkpoint")
     query.awaitTermination()
-    return stored_snapshot(spark, f"{work}/store")
+    return SNAPSHOT_TABLE.compact(spark, f"{work}/store")

@@ -46,7 +46,7 @@ def test_restart_with_late_sightings(spark, tmp_path):
     run_alert_stream(spark, source, clean, f"{work}/t", f"{work}/c", 2).awaitTermination()
     _land(source, SIGHTINGS[5:], 5)
     run_alert_stream(spark, source, clean, f"{work}/t", f"{work}/c", 2).awaitTermination()
-    got = sorted(tuple(r) for r in stored_alerts(spark, f"{work}/t", clean).collect())
+    got = sorted(tuple(r) for r in stored_alerts(spark, f"{work}/t").collect())
     audit = build_repost_credit_audit(spark.createDataFrame(SIGHTINGS, REPOST_SIGHTINGS), clean)
     want = sorted(tuple(r) for r in audit.filter(F.col("status") == "uncredited")
                   .groupBy("repo_id", F.date_trunc("hour", "seen_at").cast("timestamp_ntz"))
