@@ -10,6 +10,10 @@ from reposcope.plans.sql_fragments import CHANGES_CTE
 from reposcope.session import storage_root
 
 
+# Keys that the links of one repository are spread over.
+SPREAD = 16
+
+
 def content_links(ch: DataFrame) -> DataFrame:
     """Undirected links (src, dst) between repositories sharing a content.
 
@@ -33,20 +37,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round takes the smallest label among a node's neighbours, then
     jumps every label to its own label (pointer jumping), which shortens
-    chains by half per round.  Links are partitioned by source and
-    checkpointed once, so rounds move only labels.  Labels are checkpointed
-    every round with
-    their previous value, so the plan stays short however many rounds a
+    chains by half per round.  Links are partitioned and checkpointed once, so
+    rounds move only labels.  The links of one node are spread over SPREAD
+    keys and each label is sent to all of them, so a node linked to most
+    others is not one task.  Labels are checkpointed every round with their
+    previous value, so the plan stays short however many rounds a
     long chain needs, and the loop ends when a count over the checkpointed
     labels finds none changed (no data moves to the driver).
     """
     storage_root(links.sparkSession)
-    links = links.repartition("src").checkpoint()
+    links = (links.withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(SPREAD)).cast("int"))
+             .repartition("src", "part").checkpoint())
     labels = (links.groupBy("src").agg(F.min("dst").alias("m"))
               .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
               .checkpoint())
     while True:
-        via_links = (links.join(labels, links.src == labels.node)
+        sent = labels.select(F.col("node").alias("src"), "label",
+                             F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+        via_links = (links.join(sent, ["src", "part"])
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("seen")))
         stepped = (labels.join(via_links, "node", "left")
                    .select("node", F.col("label").alias("before"),
