@@ -11,14 +11,12 @@ from reposcope.functions.times import hour_of, micros_between, seconds_between
 from reposcope.functions.unicode import casefold
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
 from reposcope.operators.neighbours import with_neighbours
-from reposcope.operators.changes import (
-    COMMIT_PAYLOAD, dedupe_changes, keyed_records, split_invalid,
-)
+from reposcope.operators.changes import dedupe_changes, is_valid, keyed_records, split_invalid
 from reposcope.plans.inputs import changes
 from reposcope.plans.sql_fragments import (
     CHANGES_CTE, COMMITS_CTE, MIRROR_KEY_SQL,
 )
-from reposcope.session import fresh_dir
+from reposcope.session import fresh_dir, storage_root
 from reposcope.sources import read_table, write_table
 
 DAY_MICROS = 86_400_000_000
@@ -87,10 +85,28 @@ def build_commit_log(ch: DataFrame) -> DataFrame:
     )
 
 
+def commit_messages(raw: DataFrame) -> DataFrame:
+    """Author and message of every commit, from its earliest observed record.
+
+    Taken straight from the raw records, so each task reduces a commit's
+    message to one copy before the shuffle, however many files it changed.
+    """
+    return (raw.filter(is_valid()).groupBy("repo_id", "commit_id")
+            .agg(F.min(F.struct("observed_at", "version_id", "author", "message")).alias("e"))
+            .select("repo_id", "commit_id", "e.author", "e.message"))
+
+
+def commits_with_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Commit table whose counts come from a change log without authors and messages."""
+    counts = build_commit_log(changes(spark, root, ["size_bytes", "committed_at"]))
+    messages = commit_messages(read_table(spark, root, "file_versions"))
+    return (counts.drop("author", "message").join(messages, ["repo_id", "commit_id"])
+            .select(*counts.columns))
+
+
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
     """Commit table written from the clean change log."""
-    return write_table(build_commit_log(changes(spark, root, COMMIT_PAYLOAD)),
-                       fresh_dir(spark, "commit_log"))
+    return write_table(commits_with_messages(spark, root), fresh_dir(spark, "commit_log"))
 
 
 COMMIT_LOG_SQL = f"WITH {CHANGES_CTE}, {COMMITS_CTE} SELECT * FROM commits"
@@ -228,38 +244,43 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["version_id"])
 
 
-def build_mirror_delivery_stats(raw: DataFrame, ch: DataFrame) -> DataFrame:
-    """Per mirror key: rows, exact repeats, re-reports, late rows and median lag."""
+def build_mirror_delivery_stats(raw: DataFrame) -> DataFrame:
+    """Per mirror key: rows, exact repeats, re-reports, late rows and median lag.
+
+    The raw table is read twice: once collapsed to one small row per record
+    with its number of copies, kept for the counts and the median, and once
+    for the mirror that first reported each change.  A mirror's re-reports
+    are its valid records less the changes it was first to report.
+    """
+    storage_root(raw.sparkSession)
     keyed = raw.withColumn("mirror", mirror_key(F.col("mirror")))
-    rows = keyed.groupBy("mirror").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = distinct_records(keyed).withColumn("committed_at", clean_commit_time(F.col("committed_at")))
-    valid, _ = split_invalid(distinct)
-    kept = ch.select("version_id", F.lit(True).alias("kept"))
-    rereports = (valid.select("version_id", "mirror").join(kept, "version_id", "left")
-                 .groupBy("mirror").agg(count_when(F.col("kept").isNull()).alias("n_rereports")))
-    lagged = (distinct.filter(F.col("committed_at").isNotNull())
-              .select("mirror", micros_between("committed_at", "observed_at").alias("lag")))
-    per_mirror = distinct.groupBy("mirror").agg(F.count(F.lit(1)).alias("n_distinct"))
-    late = lagged.groupBy("mirror").agg(
+    timed = keyed.withColumn("committed_at", clean_commit_time(F.col("committed_at")))
+    records = (timed.select("version_id", "mirror", F.coalesce(is_valid(), F.lit(False)).alias("valid"),
+                            micros_between("committed_at", "observed_at").alias("lag"))
+               .groupBy("version_id")
+               .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("mirror", "valid", "lag")).alias("r"))
+               .select("copies", "r.*").checkpoint())
+    totals = records.groupBy("mirror").agg(
+        F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("n_exact_repeats"),
+        count_when(F.col("valid")).alias("n_valid"),
         count_when(F.col("lag") > F.lit(30 * DAY_MICROS)).alias("n_late"),
-        F.count(F.lit(1)).alias("n_lags"))
-    target = late.select("mirror", ((F.col("n_lags") + 1) / 2).cast("bigint").alias("rank"))
-    median = rank_select(lagged, target, ["mirror"], "lag", "rank", [HOUR_MICROS, 1_000_000, 1])
-    return (rows.join(per_mirror, "mirror", "left")
-            .join(rereports, "mirror", "left")
-            .join(late, "mirror", "left")
-            .join(median, "mirror", "left")
-            .select("mirror", "n_rows",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_exact_repeats"),
-                    F.coalesce("n_rereports", F.lit(0)).cast("bigint").alias("n_rereports"),
-                    F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
+        F.count("lag").alias("n_lags"))
+    first = (keyed.filter(is_valid())
+             .groupBy("repo_id", "commit_id", path_key(F.col("path")).alias("path"), "change")
+             .agg(F.min(F.struct("observed_at", "version_id", "mirror")).alias("first"))
+             .groupBy(F.col("first.mirror").alias("mirror")).agg(F.count(F.lit(1)).alias("n_first")))
+    target = totals.select("mirror", ((F.col("n_lags") + 1) / 2).cast("bigint").alias("rank"))
+    median = rank_select(records.filter(F.col("lag").isNotNull()).select("mirror", "lag"), target,
+                         ["mirror"], "lag", "rank", [HOUR_MICROS, 1_000_000, 1])
+    return (totals.join(first, "mirror", "left").join(median, "mirror", "left")
+            .select("mirror", "n_rows", "n_exact_repeats",
+                    (F.col("n_valid") - F.coalesce("n_first", F.lit(0))).alias("n_rereports"), "n_late",
                     (F.col("lag") / F.lit(float(HOUR_MICROS))).alias("median_lag_hours")))
 
 
 def mirror_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     """Delivery quality per mirror."""
-    raw = read_table(spark, root, "file_versions")
-    return build_mirror_delivery_stats(raw, changes(spark, root, []))
+    return build_mirror_delivery_stats(read_table(spark, root, "file_versions"))
 
 
 MIRROR_DELIVERY_STATS_SQL = f"""WITH {CHANGES_CTE},
@@ -282,16 +303,15 @@ LEFT JOIN (SELECT mkey, count(*) FILTER (WHERE lag_h > 720) AS n_late,
 
 # ---------------------------------------------------------------- approximate
 
-def build_approx_distinct_paths(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ count of distinct path keys per repository, plus an overall row.
+def build_approx_distinct_paths(keyed: DataFrame) -> DataFrame:
+    """Count of distinct path hashes per repository, plus an overall row (repo_id null).
 
-    A rollup over repo_id gives the per-repository rows and the overall row
-    (repo_id null) from one scan; each sketch has a fixed size whatever the
-    number of rows.
+    A path is a 64-bit hash, so each task sends at most 16 bytes per path it
+    holds; two paths of one repository share a hash about once in 2^64 pairs.
     """
-    return (keyed.rollup("repo_id")
-            .agg(F.approx_count_distinct(F.struct("repo_id", "path"), rsd=rsd).alias("approx_paths"))
-            .select("repo_id", F.col("approx_paths").cast("bigint")))
+    return (keyed.select("repo_id", F.xxhash64("path").alias("path")).distinct()
+            .groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"))
+            .rollup("repo_id").agg(F.sum("n").alias("approx_paths")))
 
 
 def approx_distinct_paths(spark: SparkSession, root: str) -> DataFrame:

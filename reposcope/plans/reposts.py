@@ -16,7 +16,7 @@ from reposcope.plans.change_log import build_commit_log, content_origin_repos
 from reposcope.plans.inputs import changes
 from reposcope.plans.snapshots import build_file_snapshot
 from reposcope.plans.sql_fragments import CHANGES_CTE, COMMITS_CTE, EVENTS_CTE, SNAPSHOT_CTE
-from reposcope.session import fresh_dir
+from reposcope.session import fresh_dir, storage_root
 from reposcope.sources import read_table, write_table
 
 STATUSES = ["credited", "uncredited", "unknown"]
@@ -249,9 +249,13 @@ def build_parse_repost_credit(sightings: DataFrame, clean_repos: DataFrame) -> D
                                 F.lit(True).alias("pair_matches"))
     owned = clean_repos.filter(F.col("owner_key").isNotNull()).select(
         "repo_id", F.col("owner_key").alias("owned_by"))
-    looked_up = (parsed.join(catalog, ["named_owner", "named_repo"], "left")
+    # Most sightings name nobody; they are added after the joins, where their
+    # null keys would all meet in one task.
+    has_owner = F.col("named_owner").isNotNull()
+    looked_up = (parsed.filter(has_owner).join(catalog, ["named_owner", "named_repo"], "left")
                  .join(matched_pair, ["named_owner", "named_repo", "repo_id"], "left")
-                 .join(owned, "repo_id", "left"))
+                 .join(owned, "repo_id", "left")
+                 .unionByName(parsed.filter(~has_owner), allowMissingColumns=True))
     agrees = (F.when(F.col("named_owner").isNull() | F.col("repo_id").isNull(), F.lit(None))
               .when(F.col("named_repo").isNotNull(), F.coalesce(F.col("pair_matches"), F.lit(False)))
               .otherwise(F.col("owned_by") == F.col("named_owner")))
@@ -300,7 +304,8 @@ def build_owner_portfolio(clean_repos: DataFrame, snapshot: DataFrame, commits:
 def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Repositories, files, bytes, commits and reposts per owner."""
     clean = build_clean_repositories(read_table(spark, root, "repositories"))
-    ch = changes(spark, root, EVENT_PAYLOAD)
+    storage_root(spark)
+    ch = changes(spark, root, EVENT_PAYLOAD).checkpoint()  # read by the snapshot and the commits
     audit = build_repost_credit_audit(read_table(spark, root, "repost_sightings"), clean)
     return build_owner_portfolio(clean, build_file_snapshot(ch), build_commit_log(ch), audit)
 
