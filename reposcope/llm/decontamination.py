@@ -1,26 +1,23 @@
-"""Benchmark passages inside documents, found with SimHash over item-sized windows.
-
-A window has as many words as the benchmark item it is compared with.  Both
-are reduced to a 64-bit SimHash of their five-word shingles.  The fingerprints
-are cut into ``BLOCKS`` blocks; two fingerprints that differ in fewer bits than there
-are blocks agree on a whole block, so joining on (length, block) finds
-every pair within that radius.  Each pair found is then verified exactly by
-weighted Jaccard similarity, a shingle's weight being how often it occurs.
-
-Only windows that hold a benchmark shingle where the item has it can be
-similar at all, so the others are left out before any fingerprint is made.
-Everything runs as Spark expressions.
+"""Benchmark passages inside documents, found by the shingles that both hold.
+
+A window has as many words as the benchmark item it is compared with.  The two
+match if the weighted Jaccard similarity of their five-word shingles is high
+enough, a shingle's weight being how often it occurs.
+
+A window that lacks all of an item's rarest shingles cannot reach the
+similarity, so an exact join on those finds every text to look at.  In such a
+text only windows with enough shingles of the item are compared.  Both
+bounds follow from the similarity asked for, so no match is lost.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reposcope.llm import tables
 
 WORDS, PERCENT = 5, 75
-BLOCKS, BLOCK_BITS = 16, 4
 # Benchmark shingles sent to every executor at most (16 bytes each); more are joined by shuffle.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -28,39 +25,31 @@ WORD_LIST = "filter(split(lower(cast(text as string)), '[^\\\\p{L}\\\\p{N}]+'),
 SHINGLES = f"""if(size(words) >= {WORDS}, transform(sequence(0, size(words) - {WORDS}),
     i -> xxhash64({', '.join(f'words[i + {k}]' if k else 'words[i]' for k in range(WORDS))})),
     cast(array() as array<bigint>))"""
-# Bit b is set if more than half of the shingles have it set.
-SIMHASH = """aggregate(sequence(0, 63), 0L, (print, b) -> print | shiftleft(
-    if(2 * aggregate(shingles, 0, (n, s) -> n + cast(shiftright(s, b) & 1L as int)) > size(shingles), 1L, 0L), b))"""
+# Where a text has shingles of the item.
+PLACES = "filter(sequence(0, size(shingles) - 1), i -> array_contains(item_shingles, shingles[i]))"
+# Windows that end in a shingle of the item and hold ``needed`` of them.  The first of the best windows is always
+# among them: one place earlier it would hold less, so its last shingle is the item's.
+STARTS = """array_distinct(transform(
+    filter(places, (p, i) -> get(places, i - needed + 1) > p - size(item_shingles)),
+    p -> greatest(0, p - size(item_shingles) + 1)))"""
+WINDOWS = f"""transform({STARTS},
+    at -> named_struct('start', at, 'shingles', slice(shingles, at + 1, size(item_shingles))))"""
 COMMON = """aggregate(array_intersect(shingles, item_shingles), 0, (n, s) -> n + least(
     size(filter(shingles, x -> x = s)), size(filter(item_shingles, x -> x = s))))"""
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
-    """item_id, n_words and the shingles of each benchmark item of at least five words."""
-    return (benchmark.select("item_id", F.expr(WORD_LIST).alias("words"))
-            .select("item_id", F.size("words").alias("n_words"), F.expr(SHINGLES).alias("shingles"))
-            .where("size(shingles) > 0"))
-
+def _shingled(texts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the shingles of each text."""
+    return texts.select(*columns, F.expr(WORD_LIST).alias("words")).select(*columns, F.expr(SHINGLES).alias("shingles"))
 
-def _blocks(prints: DataFrame) -> DataFrame:
-    """One row per fingerprint and block."""
-    mask = (1 << BLOCK_BITS) - 1
-    parts = [F.shiftrightunsigned("print", k * BLOCK_BITS).bitwiseAND(F.lit(mask)) for k in range(BLOCKS)]
-    return prints.select("*", F.posexplode(F.array(*parts)).alias("block", "bits"))
 
-
-def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """text_key, length and start of every window that holds an item's shingle where the item has it.
-
-    A start may lie before the text or too close to its end, if the text holds only a part of the item.
-    """
-    own = items.select("n_words", F.posexplode("shingles").alias("place", "shingle")).distinct()
-    if own.count() <= BROADCAST_SHINGLES:
-        own = F.broadcast(own)
-    found = (docs.select("text_key", F.expr(WORD_LIST).alias("words"))
-             .select("text_key", F.posexplode(F.expr(SHINGLES)).alias("at", "shingle"))
-             .join(own, "shingle"))
-    return found.select("text_key", "n_words", (F.col("at") - F.col("place")).alias("start")).distinct()
+def _rarest(items: DataFrame, percent: int) -> DataFrame:
+    """shingle and item_key: so many of each item's shingles that a match must hold one, the benchmark's rarest first."""
+    each = items.select("item_key", F.size("item_shingles").alias("n"), F.explode("item_shingles").alias("shingle"))
+    order = Window.partitionBy("item_key").orderBy("n_uses", "shingle")
+    ranked = (each.join(each.groupBy("shingle").agg(F.count("*").alias("n_uses")), "shingle")
+              .withColumn("rank", F.row_number().over(order)))
+    return ranked.where(f"rank <= n * {100 - percent} div 100 + 1").select("shingle", "item_key").distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -68,32 +57,34 @@ def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> Data
 
     ``docs`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored.  Case and punctuation do not count.  ``start``
-    is the first word of the best window, counted from 0.  Null and empty
+    is the first word of the best window, counted from 0; of equally good ones the first counts.  Null and empty
     texts contain nothing; items of fewer than five words, null ones included, are
     not looked for.  Equal texts share one row per item.
     """
-    items = tables.kept(_items(benchmark).withColumn("print", F.expr(SIMHASH)), "benchmark-items")
+    named = tables.kept(_shingled(benchmark, "item_id").where("size(shingles) > 0")
+                        .select("item_id", F.xxhash64("shingles").alias("item_key"), F.col("shingles").alias("item_shingles")),
+                        "benchmark-items")
+    items = named.select("item_key", "item_shingles").dropDuplicates(["item_key"])
+    rarest = tables.kept(_rarest(items, percent), "benchmark-shingles")
+    if rarest.count() <= BROADCAST_SHINGLES:
+        rarest = F.broadcast(rarest)
     keyed = docs.select(F.xxhash64(F.col("text").cast("string")).alias("text_key"), "text")
-    windows = tables.kept(_windows(keyed, items), "leak-windows")
-    held = keyed.join(windows.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    words = held.select("text_key", F.expr(WORD_LIST).alias("words"))
-    inside = F.greatest(F.lit(0), F.least(F.col("start"), F.size("words") - F.col("n_words")))
-    prints = (words.join(windows, "text_key").withColumn("start", inside)
-              .select("text_key", "n_words", "start", F.expr("slice(words, start + 1, n_words)").alias("words"))
-              .select("text_key", "n_words", "start", F.expr(SHINGLES).alias("shingles"))
-              .withColumn("print", F.expr(SIMHASH)))
-    # Written once, so that no filter of the join makes Spark compute the fingerprints again.
-    prints = tables.kept(prints, "leak-prints")
-    known = _blocks(items.select("item_id", "n_words", F.col("shingles").alias("item_shingles"), "print")).select(
-        "item_id", "n_words", "item_shingles", F.col("print").alias("item_print"), "block", "bits")
-    near = (_blocks(prints).join(known, ["n_words", "block", "bits"])
-            .where(f"bit_count(print ^ item_print) < {BLOCKS}")
-            .dropDuplicates(["text_key", "start", "item_id"]))
+    # The array is made inside explode: a column of its own would be filtered first, and split the text again per word.
+    pairs = tables.kept(keyed.select("text_key", F.expr(WORD_LIST).alias("words"))
+                        .select("text_key", F.explode(F.expr(SHINGLES)).alias("shingle"))
+                        .join(rarest, "shingle").select("text_key", "item_key").distinct(), "leak-pairs")
+    held = keyed.join(pairs.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    needed = f"({percent} * (least(size(shingles), size(item_shingles)) + size(item_shingles)) + {99 + percent}) div {100 + percent}"
+    windows = (_shingled(held, "text_key").join(pairs, "text_key").join(items, "item_key")
+               .withColumns({"places": F.expr(PLACES), "needed": F.expr(f"cast(greatest(1, {needed}) as int)")})
+               .select("text_key", "item_key", "item_shingles", F.explode(F.expr(WINDOWS)).alias("w"))
+               .select("text_key", "item_key", "item_shingles", "w.start", "w.shingles"))
     common = F.expr(COMMON)
     similarity = common / (F.size("shingles") + F.size("item_shingles") - common)
-    return (near.select("text_key", "item_id", "start", similarity.alias("similarity"))
-            .where(F.col("similarity") >= percent / 100)
-            .groupBy("text_key", "item_id").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
+    best = (windows.select("text_key", "item_key", "start", similarity.alias("similarity"))
+            .groupBy("text_key", "item_key").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
+            .where(F.col("best.similarity") >= percent / 100))
+    return (best.join(named.select("item_key", "item_id").distinct(), "item_key")
             .select("text_key", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity"))
 
 

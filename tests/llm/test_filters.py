@@ -1,6 +1,7 @@
 """Language, quality and benchmark filters on stored and on odd documents."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -100,3 +101,30 @@ def test_leaks_in_odd_documents(spark):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {4, 5, 6, 7}
     assert decontamination.without_leaks(docs, items.limit(0)).count() == docs.count()
     assert decontamination.without_leaks(no_documents(spark), items).count() == 0
+
+
+def most_similar(text, item):
+    """The best weighted Jaccard similarity of the item with any window of its length."""
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+    own, words = shingles(item.split(" ")), text.split(" ")
+    windows = (shingles(words[k:k + len(item.split(" "))]) for k in range(max(1, len(words) - len(item.split(" ")) + 1)))
+    return max(sum((own & window).values()) / sum((own | window).values()) for window in windows)
+
+
+def test_edited_passages_are_found_up_to_the_similarity(spark):
+    draw, texts, items = random.Random(8), [], []
+    for k in range(400):
+        item = prose(1000 + k, draw.choice([12, 25, 39, 39, 39, 60])).split(" ")
+        edited = list(item)
+        for _ in range(draw.choice([1, 1, 1, 2, 3])):
+            place = draw.randrange(len(edited))
+            edited[place:place + draw.randint(0, 2)] = [f"new{draw.randrange(99)}" for _ in range(draw.randint(0, 2))]
+        around = [prose(3000 + 2 * k + j, draw.choice([1, 30])) for j in range(2)]
+        items.append((k, " ".join(item)))
+        texts.append((k, " ".join([around[0], *edited, around[1]]) if k % 5 else " ".join(edited)))
+    expected = {k: s for (k, text), (_, item) in zip(texts, items) if (s := most_similar(text, item)) >= 0.75}
+    found = decontamination.leaked_documents(spark.createDataFrame(texts, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert 100 < len(expected) < 350 and all(row.doc_id == row.item_id for row in found)
+    assert {row.doc_id: round(row.similarity, 9) for row in found} == {k: round(s, 9) for k, s in expected.items()}
