@@ -6,9 +6,9 @@ lines of both are aligned by their longest common subsequence, and the shared
 lines are deleted.  The contents of a frame element often rotate (another
 advert, other links), so such an element is one line that is known by its markup, not by its words.
 
-What a page marks as its article is kept even if a neighbour has it too, since
-copies and quotations are common; then the article is the main text.  On pages without such a mark it is
-whatever the neighbour does not share.
+Inside what a page marks as its article, single lines recur as headings and
+quotations, so there only whole elements with a class, id or role are deleted if the neighbour has all
+their lines, as it has those of a notice.  Articles that are copies of each other lose nothing.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ FRAME_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
 # In a name, these say what surrounds or lacks a frame: "with-sidebar", "ad-free".
 NEGATIONS = {"free", "has", "no", "with", "without"}
 
-Line = tuple[str, str, bool]  # what it is compared by, its text, whether it lies in the article
+# What it is compared by, its text, whether it lies in the article, and the number of the innermost named element around it there.
+Line = tuple[str, str, bool, int]
 
 
 def _frame_name(tag: str, attributes: str, in_article: bool) -> str | None:
@@ -67,13 +68,14 @@ def lines_of(html: str | None) -> list[Line]:
     html, lines, words = html or "", [], []
     stack: list[str] = []
     frame: tuple[int, str] | None = None  # depth and name of the outermost open frame element
-    article = at = 0
+    named: list[tuple[int, int]] = []  # depth and number of the open elements with a name inside the article
+    article = at = count = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            lines.append((f"\0{frame[1]}" if frame else text, text, article > 0 and not frame))
+            lines.append((f"\0{frame[1]}" if frame else text, text, article > 0 and not frame, named[-1][1] if named else 0))
 
     while match := TAG.search(html, at):
         words.append(html[at:match.start()])
@@ -96,6 +98,8 @@ def lines_of(html: str | None) -> list[Line]:
                     frame = None
                 article -= sum(name in ARTICLE for name in stack[depth:])
                 del stack[depth:]
+                while named and named[-1][0] >= depth:
+                    named.pop()
             continue
         if tag in RAW and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
@@ -107,6 +111,9 @@ def lines_of(html: str | None) -> list[Line]:
         if name:
             flush()
             frame = (len(stack), name)
+        elif article and tag not in INLINE and tag not in ARTICLE and ATTRIBUTE.search(attributes):
+            count += 1
+            named.append((len(stack), count))
         stack.append(tag)
         article += tag in ARTICLE
     words.append(html[at:])
@@ -140,13 +147,31 @@ def shared_places(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def _repeated_elements(own: list[Line], other: list[Line]) -> set[int]:
+    """Named elements of an article that its neighbour has too, line for line.
+
+    Articles that share more than half of their text are copies of each other and have none.
+    """
+    shared = shared_places([line[0] for line in own], [line[0] for line in other])
+    length = min(sum(len(line[1]) for line in lines) for lines in (own, other))
+    if 2 * sum(len(own[place][1]) for place in shared) > length:
+        return set()
+    return {line[3] for line in own} - {0} - {line[3] for place, line in enumerate(own) if place not in shared}
+
+
 def main_text(own: list[Line], other: list[Line]) -> str:
-    """The page's lines without frame and without what its neighbour shares."""
-    outside = [line for line in own if not line[2]]
-    shared = shared_places([key for key, _, _ in outside], [key for key, _, inside in other if not inside])
-    left = {id(line) for place, line in enumerate(outside) if place not in shared and not line[0].startswith("\0")}
-    marked = len(outside) < len(own)
-    return "\n\n".join(line[1] for line in own if (line[2] if marked else id(line) in left))
+    """The page's lines without frame and without what its neighbour shares.
+
+    Without a neighbour to tell what else is frame, a marked article is all of the main text.
+    """
+    (inside, outside), (their_inside, their_outside) = (
+        ([line for line in lines if line[2]], [line for line in lines if not line[2]]) for lines in (own, other))
+    repeated = _repeated_elements(inside, their_inside)
+    left = {id(line) for line in inside if line[3] not in repeated}
+    if other or not inside:
+        shared = shared_places([line[0] for line in outside], [line[0] for line in their_outside])
+        left |= {id(line) for place, line in enumerate(outside) if place not in shared and not line[0].startswith("\0")}
+    return "\n\n".join(line[1] for line in own if id(line) in left)
 
 
 def extract(pages: DataFrame) -> DataFrame:

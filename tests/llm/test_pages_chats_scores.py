@@ -44,6 +44,20 @@ def test_pages_lose_their_frame(spark):
     assert html_text.extract(pages).count() == len(rows) and html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_neighbours_decide_on_pages_with_an_article(spark):
+    page = ('<p>Site words</p><article><div class="body"><h1>Daily news</h1><p>{0} is what this page tells, at more length than its notice</p>'
+            '<div class="legal-x"><p>Copy with credit.</p><p>Ask us.</p></div><p>As they say</p></div></article><p>{0} continued</p>')
+    copy = '<article><p class="x">{}</p><p class="x">The same long words on both of the pages</p></article>'
+    rows = [(1, "http://a.test/1", page.format("One")), (2, "http://a.test/2", page.format("Two")),
+            (3, "http://b.test/1", copy.format("Old")), (4, "http://b.test/2", copy.format("New")), (5, "http://c.test/1", page.format("Six"))]
+    found = {row.page_id: row.text.split("\n\n") for row in html_text.extract(
+        spark.createDataFrame([(*row, "h", "t") for row in rows], PAGES)).collect()}
+    for page_id, word in ((1, "One"), (2, "Two")):
+        assert found[page_id] == ["Daily news", f"{word} is what this page tells, at more length than its notice", "As they say", f"{word} continued"]
+    assert found[3][0] == "Old" and found[4][0] == "New" and len(found[3]) == len(found[4]) == 2
+    assert found[5][0] == "Daily news" and found[5][-1] == "As they say"
+
+
 # The events and turns below are made up for the test.
 EVENTS = "conv_id long, turn long, message long, seq long, kind string, role string, text string, reset string"
 
