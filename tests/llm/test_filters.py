@@ -78,6 +78,14 @@ def test_quality_of_odd_documents(spark):
     assert quality.judged(no_documents(spark)).count() == 0
 
 
+def test_texts_without_letters_are_not_kept(spark):
+    numbers = " ".join(str(k * k) for k in range(60))
+    docs = documents(spark).select("doc_id", "text", "lang").union(
+        spark.createDataFrame([(50, numbers, "en"), (51, numbers + " 7", "none")], "doc_id long, text string, lang string"))
+    found = {row.doc_id: row for row in quality.judged(docs).select("row.doc_id", "base_failed", "kept").collect()}
+    assert all(not found[k].base_failed and not found[k].kept for k in (50, 51)) and found[100].kept
+
+
 def test_leaks_agree_with_a_text_search(spark):
     docs, items = stored(spark, "documents"), stored(spark, "benchmark")
     expected = {(row.doc_id, row.item_id) for row in docs.crossJoin(items.withColumnRenamed("text", "item"))
