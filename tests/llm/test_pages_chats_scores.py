@@ -106,6 +106,15 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.audit(nothing, nothing).count() == 0 and fixity.audit(tree, nothing).where("state = 'missing'").count() == 1501
 
 
+def test_every_window_takes_part_in_training(monkeypatch):
+    seen, split = set(), masked_lm._split
+    monkeypatch.setattr(masked_lm, "_split", lambda numbers: seen.update(numbers.tolist()) or split(numbers))
+    numbers, counts = np.arange(0, 300_000, 7), np.ones(42_858, dtype=np.int64)
+    counts[5] = 10 ** 9
+    masked_lm.Network().train(numbers, counts, steps=3)
+    assert seen == set(numbers.tolist())
+
+
 def test_network_prefers_text_like_its_corpus(spark):
     scrambled = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz ", k=2000))
     docs = documents(spark).select("doc_id", "text").union(spark.createDataFrame([(12, scrambled)], "doc_id long, text string"))
