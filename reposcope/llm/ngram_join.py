@@ -30,14 +30,18 @@ from pyspark.sql import functions as F
 
 from reposcope.llm import tables, words
 from reposcope.llm.components import component_labels
+from reposcope.llm.tokens import forget_words
 
 WORDS, PERCENT = 5, 75
 # Postings that one hash range holds on average; it bounds the memory of a task.
 RANGE_POSTINGS = 2_000_000
+# Shingles that a task holds before it writes their postings.
+HELD_SHINGLES = 500_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int | None, np.ndarray, int]]:
     """Document id, sorted distinct shingle hashes and identity of each set."""
+    forget_words()
     for doc_id, data in zip(batch.column(0).to_pylist(), words.utf8(batch.column(1))):
         tokens = np.unique(words.shingle_hashes(words.word_hashes(data, lower=True), size))
         # A sum over mixed hashes, so equal sets get equal ids.
@@ -57,29 +61,40 @@ def shingle_sets(docs: DataFrame, size: int = WORDS) -> DataFrame:
         rows, "doc_id long, n_shingles long, set_id long")
 
 
+def _packed(sets: dict[int, np.ndarray], bits: int) -> pa.RecordBatch:
+    """Shingle hashes of several sets and the sets that hold them, one row per hash range."""
+    keys = np.fromiter(sets, dtype=np.int64, count=len(sets))
+    owners = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(t) for t in sets.values()])
+    tokens = np.concatenate(list(sets.values()))
+    ranges = (tokens >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(ranges, kind="stable")
+    ranges, owners = ranges[order], owners[order]
+    low = (tokens[order] >> np.uint64(32 - bits)).astype(np.uint32)
+    cuts = np.flatnonzero(np.diff(ranges)) + 1
+    out = []
+    for start, end in zip([0, *cuts], [*cuts, len(ranges)]):
+        present, local = np.unique(owners[start:end], return_inverse=True)
+        out.append((int(ranges[start]), low[start:end].tobytes(), local.astype(np.uint32).tobytes(),
+                    keys[present].tobytes()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+        names=["hash_range", "hashes", "owners", "sets"])
+
+
 def _packed_postings(docs: DataFrame, size: int, bits: int) -> DataFrame:
-    """Shingle hashes and their sets, one row per hash range and batch of documents."""
+    """The postings of all sets, packed whenever ``HELD_SHINGLES`` have come together."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = {}, 0
         for batch in batches:
-            sets = {key: tokens for _, tokens, key in _sets(batch, size) if len(tokens)}
-            if not sets:
-                continue
-            keys = np.fromiter(sets, dtype=np.int64, count=len(sets))
-            owners = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(t) for t in sets.values()])
-            tokens = np.concatenate(list(sets.values()))
-            ranges = (tokens >> np.uint64(64 - bits)).astype(np.int64)
-            order = np.argsort(ranges, kind="stable")
-            ranges, owners = ranges[order], owners[order]
-            low = (tokens[order] >> np.uint64(32 - bits)).astype(np.uint32)
-            cuts = np.flatnonzero(np.diff(ranges)) + 1
-            out = []
-            for start, end in zip([0, *cuts], [*cuts, len(ranges)]):
-                present, local = np.unique(owners[start:end], return_inverse=True)
-                out.append((int(ranges[start]), low[start:end].tobytes(), local.astype(np.uint32).tobytes(),
-                            keys[present].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["hash_range", "hashes", "owners", "sets"])
+            for _, tokens, key in _sets(batch, size):
+                if len(tokens) and key not in sets:
+                    sets[key] = tokens
+                    held += len(tokens)
+                if held >= HELD_SHINGLES:
+                    yield _packed(sets, bits)
+                    sets, held = {}, 0
+        if sets:
+            yield _packed(sets, bits)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         rows, "hash_range long, hashes binary, owners binary, sets binary")
 

@@ -10,6 +10,8 @@ from array import array
 # tokenizers, so a text may be cut there and the pieces encoded one by one.
 LONE_BLANKS = re.compile(r"(?<=\S)(?= \S)")
 
+MARKS = ".,;:!?"
+
 
 def default_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -23,12 +25,13 @@ class UnevenBlanks(Exception):
 class WordCodes(dict):
     """For each word, the token ids (little-endian, four bytes each) of a blank and the word."""
 
-    MOST = 1_000_000  # words remembered; later new ones are encoded each time they occur
+    MOST = 400_000  # words remembered; later new ones are encoded each time they occur
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.marks = {mark: self.ids(mark) for mark in MARKS}
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -36,7 +39,9 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise UnevenBlanks
-        found = self.ids(" " + word)
+        mark = self.marks.get(word[-1])
+        # A mark after letters is a word of its own to the tokenizer, so the letters are encoded once for all marks.
+        found = self[word[:-1]] + mark if mark and word[:-1].isalpha() else self.ids(" " + word)
         if len(self) < self.MOST:
             self[word] = found
         return found
@@ -56,7 +61,7 @@ def encode(codes: WordCodes, text: str) -> bytes:
 
 
 def word_codes(definition: str) -> WordCodes:
-    """The encoder of a tokenizer definition, kept in the Python worker for its next tasks."""
+    """The encoder of a tokenizer definition, kept in the Python worker for its next tasks (see ``forget_words``)."""
     import sys
     held = sys.__dict__.setdefault("_word_codes", {})
     key = hash(definition)
@@ -66,6 +71,12 @@ def word_codes(definition: str) -> WordCodes:
     return held[key]
 
 
+def forget_words() -> None:
+    """Free what ``word_codes`` keeps; for tasks that need the memory themselves."""
+    import sys
+    sys.__dict__.pop("_word_codes", None)
+
+
 def read_definition(path: str | None) -> str:
     """The text of a tokenizer file (the default one for None), to be sent to the executors."""
     with open(path or default_tokenizer(), encoding="utf-8") as file:
