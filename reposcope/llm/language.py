@@ -73,28 +73,35 @@ def _cluster(vectors: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
     return centres.astype(np.float32)
 
 
-def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
-        clusters: int = CENTROIDS_PER_LANGUAGE) -> LanguageModel:
-    """Learn centroids from ``text`` and non-null ``lang``.
+def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of each language (text, lang), picked by a hash of the text.
 
-    About ``per_language`` texts of each language are used, picked by a hash
-    of the text, so memory is bounded and runs agree.  Texts without letters
-    teach nothing; without any usable row the model knows no language.
+    A text that is repeated counts once, however often it occurs.
     """
-    known = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null")
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    known = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
+        "lang is not null and text is not null")
+    counts = {row["lang"]: row["n"] for row in
+              known.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / count)).otherwise(share)
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    return known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates()
 
+
+def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
+        clusters: int = CENTROIDS_PER_LANGUAGE) -> LanguageModel:
+    """Learn centroids from ``text`` and non-null ``lang``.
+
+    The sample (see ``training_sample``) bounds the memory, and runs agree.  Null texts and
+    texts without letters teach nothing; without any usable row the model knows no language.
+    """
     @F.pandas_udf("struct<grams: binary, weights: binary>")
     def vector(texts: pd.Series) -> pd.DataFrame:
         pairs = [_weights(trigrams(text)) for text in texts]
         return pd.DataFrame({"grams": [p.astype(np.uint16).tobytes() for p, _ in pairs],
                              "weights": [w.tobytes() for _, w in pairs]})
 
-    rows = picked.select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()
+    rows = training_sample(labelled, per_language).select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()
     rows = rows[rows["grams"].map(len) > 0].sort_values(["lang", "grams"])
     grams = [np.frombuffer(g, dtype=np.uint16) for g in rows["grams"]]
     holders = np.bincount(np.concatenate(grams), minlength=DIMENSIONS) if grams else np.zeros(DIMENSIONS)

@@ -34,6 +34,13 @@ def test_language_of_odd_documents(spark):
     assert language.predict_languages(no_documents(spark)).count() == 0
 
 
+def test_repeated_texts_do_not_swell_the_training_sample(spark):
+    copies = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, "the same text").alias("text"))
+    own = spark.range(4000).select(F.concat(F.lit("text number "), F.col("id")).alias("text"))
+    sample = language.training_sample(copies.unionByName(own).withColumn("lang", F.lit("en")), 500)
+    assert 350 < sample.count() < 650 and sample.where("text = 'the same text'").count() <= 1
+
+
 def repetition(text):
     """The repetition measures by their definitions."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
