@@ -60,15 +60,15 @@ def notice_text(col: Column) -> Column:
     return F.when(v == "", F.lit(None)).otherwise(v)
 
 
-def url_host(col: Column) -> Column:
-    """URL host lower-cased, percent-decoded, without 'www.', port and trailing dot.
+def url_host(col: Column, decoded: bool = True) -> Column:
+    """URL host lower-cased, percent-decoded unless told otherwise, without 'www.', port and trailing dot.
 
     A host with a malformed escape is kept as it is written.
     """
     host = F.regexp_extract(col, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
     host = F.regexp_replace(host, r"^[^@]*@", "")
     host = F.regexp_replace(host, r":\d*$", "")
-    host = F.lower(F.coalesce(F.try_url_decode(host), host))
+    host = F.lower(F.coalesce(F.try_url_decode(host), host) if decoded else host)
     host = F.regexp_replace(host, r"\.+$", "")
     return F.regexp_replace(host, r"^www\.", "")
 

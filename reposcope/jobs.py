@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reposcope.plans import (
-    attribution, authors, catalog, change_log, graph, languages, messages, reposts, similarity,
-    snapshots, texts, upsert,
+    attribution, authors, catalog, change_log, claims, graph, languages, lines, messages, reposts, search,
+    similarity, snapshots, texts, upsert,
 )
 from reposcope.streaming import alerts, commits, snapshot
 
@@ -35,7 +35,8 @@ JOBS: dict[str, Job] = {
         reposts.repost_credit_audit, reposts.origin_credit_audit,
         reposts.uncredited_repost_report, reposts.repost_host_summary,
         reposts.canonical_repost_urls, reposts.parse_repost_credit, reposts.orphan_references,
-        reposts.owner_portfolio, reposts.repost_delay,
+        reposts.owner_portfolio, reposts.repost_delay, claims.credit_claims,
+        lines.text_line_changes, lines.line_authorship, search.live_text_search_index,
         messages.commit_message_terms, graph.content_copy_graph, authors.bot_commit_detection,
     ]
 }

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from reposcope.functions.keys import author_key
 from reposcope.operators.aggregates import count_when, with_scalar
 from reposcope.plans.change_log import commits_with_messages
+from reposcope.sources import read_table
 
 # Volume alone does not mark automation (heavy contributors commit a lot),
 # so the commit count is reported but not learned from.
@@ -119,4 +120,4 @@ def build_bot_commit_detection(commits: DataFrame, threshold: float = 0.5) -> Da
 
 def bot_commit_detection(spark: SparkSession, root: str) -> DataFrame:
     """Authors scored as automated or human from their commit patterns."""
-    return build_bot_commit_detection(commits_with_messages(spark, root))
+    return build_bot_commit_detection(commits_with_messages(read_table(spark, root, "file_versions")))

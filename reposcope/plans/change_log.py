@@ -11,7 +11,7 @@ from reposcope.functions.times import hour_of, micros_between, seconds_between
 from reposcope.functions.unicode import casefold
 from reposcope.operators.aggregates import count_when, rank_select, with_scalar
 from reposcope.operators.neighbours import with_neighbours
-from reposcope.operators.changes import dedupe_changes, is_valid, keyed_records, split_invalid
+from reposcope.operators.changes import change_log, dedupe_changes, is_valid, keyed_records, split_invalid
 from reposcope.plans.inputs import changes
 from reposcope.plans.sql_fragments import (
     CHANGES_CTE, COMMITS_CTE, MIRROR_KEY_SQL,
@@ -96,17 +96,17 @@ def commit_messages(raw: DataFrame) -> DataFrame:
             .select("repo_id", "commit_id", "e.author", "e.message"))
 
 
-def commits_with_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Commit table whose counts come from a change log without authors and messages."""
-    counts = build_commit_log(changes(spark, root, ["size_bytes", "committed_at"]))
-    messages = commit_messages(read_table(spark, root, "file_versions"))
+def commits_with_messages(raw: DataFrame) -> DataFrame:
+    """Commit table of raw records whose counts come from a change log without authors and messages."""
+    counts = build_commit_log(change_log(raw, ["size_bytes", "committed_at"]))
+    messages = commit_messages(raw)
     return (counts.drop("author", "message").join(messages, ["repo_id", "commit_id"])
             .select(*counts.columns))
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
     """Commit table written from the clean change log."""
-    return write_table(commits_with_messages(spark, root), fresh_dir(spark, "commit_log"))
+    return write_table(commits_with_messages(read_table(spark, root, "file_versions")), fresh_dir(spark, "commit_log"))
 
 
 COMMIT_LOG_SQL = f"WITH {CHANGES_CTE}, {COMMITS_CTE} SELECT * FROM commits"

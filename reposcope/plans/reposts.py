@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.functions.keys import credit_text, names_owner, owner_key, url_host
@@ -24,6 +24,12 @@ STATUSES = ["credited", "uncredited", "unknown"]
 
 # ---------------------------------------------------------------- credit audit
 
+def credit_status(credit: Column, owner: Column) -> Column:
+    """Whether a credit line names an owner key: 'credited' or 'uncredited', or 'unknown' without a key."""
+    named = F.coalesce(names_owner(credit_text(credit), owner), F.lit(False))
+    return F.when(owner.isNull(), "unknown").when(named, "credited").otherwise("uncredited")
+
+
 def build_repost_credit_audit(sightings: DataFrame, clean_repos: DataFrame) -> DataFrame:
     """Credit status of every sighting matched to a catalogued repository.
 
@@ -33,13 +39,9 @@ def build_repost_credit_audit(sightings: DataFrame, clean_repos: DataFrame) -> D
     """
     owners = clean_repos.select("repo_id", "owner_key")
     joined = sightings.filter(F.col("repo_id").isNotNull()).join(owners, "repo_id")
-    text = credit_text(F.col("credit"))
-    status = (F.when(F.col("owner_key").isNull(), F.lit("unknown"))
-              .when(F.coalesce(names_owner(text, F.col("owner_key")), F.lit(False)),
-                    F.lit("credited"))
-              .otherwise(F.lit("uncredited")))
+    status = credit_status(F.col("credit"), F.col("owner_key"))
     return joined.select("sighting_id", "repo_id", "seen_at",
-                         url_host(F.col("url")).alias("host"), status.alias("status"))
+                         url_host(F.col("url"), decoded=False).alias("host"), status.alias("status"))
 
 
 def _audit(spark: SparkSession, root: str) -> DataFrame:
@@ -431,11 +433,7 @@ def build_origin_credit_audit(sightings: DataFrame, clean_repos: DataFrame, orig
               .select("sighting_id", "repo_id", "content_sha256", "credit")
               .join(origins, "content_sha256")
               .join(owners, "origin_repo_id", "left"))
-    text = credit_text(F.col("credit"))
-    status = (F.when(F.col("origin_owner_key").isNull(), F.lit("unknown"))
-              .when(F.coalesce(names_owner(text, F.col("origin_owner_key")), F.lit(False)),
-                    F.lit("credited"))
-              .otherwise(F.lit("uncredited")))
+    status = credit_status(F.col("credit"), F.col("origin_owner_key"))
     return joined.select(
         "sighting_id", F.col("repo_id").alias("matched_repo_id"), "origin_repo_id",
         F.coalesce(F.col("repo_id") == F.col("origin_repo_id"), F.lit(False)).alias("origin_is_match"),
