@@ -55,11 +55,22 @@ REPOST_SIGHTINGS = T.StructType([
     T.StructField("lang", T.StringType()),
 ])
 
+REPOST_PAGES = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", NTZ),
+    T.StructField("content_sha256", T.StringType()),
+    T.StructField("byte_length", T.LongType()),
+    T.StructField("encoding", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "repositories": REPOSITORIES,
     "file_versions": FILE_VERSIONS,
     "file_texts": FILE_TEXTS,
     "repost_sightings": REPOST_SIGHTINGS,
+    "repost_pages": REPOST_PAGES,
 }
 
 
