@@ -34,6 +34,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
@@ -60,27 +69,36 @@ class BatchTable:
     fold: Callable[[DataFrame], DataFrame]
     view: Callable[[DataFrame], DataFrame]
 
-    def folders(self, spark: SparkSession, root: str) -> tuple[int, str | None, list[str]]:
-        """(number of the last batch, newest base folder or None, folders of the batches after it)."""
+    def folders(self, spark: SparkSession, root: str) -> tuple[str | None, list[str], list[str]]:
+        """(the base that holds most batches or None, names of the batches in it, folders of all other batches).
+
+        A base names its batches, so one that was added or committed while a
+        compaction ran, or by another writer, is never taken for part of it.
+        """
         fs, hpath = _fs(spark, root)
-        found = {"base": {0: None}, "batch": {}}
+        bases, batches = [(0, "", [])], {}
         for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
-            kind, _, rest = status.getPath().getName().partition("-")
-            folder = status.getPath().toString()
-            if kind in found and exists(spark, f"{folder}/{COMMIT_MARKER}"):
-                found[kind][int(rest.partition("-")[0])] = folder
-        base = max(found["base"])
-        newer = [folder for number, folder in sorted(found["batch"].items()) if number > base]
-        return max([base, *found["batch"]]), found["base"][base], newer
+            name, folder = status.getPath().getName(), status.getPath().toString()
+            if not exists(spark, f"{folder}/{COMMIT_MARKER}"):
+                continue
+            if name.startswith("batch-"):
+                batches[name] = folder
+            elif name.startswith("base-"):
+                held = _read_text(spark, f"{folder}/{COMMIT_MARKER}").split()
+                bases.append((len(held), folder, held))
+        _, base, held = max(bases)
+        return base or None, held, [batches[name] for name in sorted(batches.keys() - set(held))]
 
     def add(self, spark: SparkSession, root: str, rows: DataFrame) -> str:
         """Add a batch's rows; returns the new folder, whose size depends on the batch alone."""
-        last, _, _ = self.folders(spark, root)
-        return self._write(spark, f"{root}/batch-{last + 1:010d}", [("rows", lambda _: rows)])
+        return self._write(spark, f"{root}/batch", [("rows", lambda _: rows)])
 
     def rows(self, spark: SparkSession, root: str) -> DataFrame:
         """One row per key, folded from the base and the batches after it."""
-        _, base, newer = self.folders(spark, root)
+        base, _, newer = self.folders(spark, root)
+        return self._folded(spark, base, newer)
+
+    def _folded(self, spark: SparkSession, base: str | None, newer: list[str]) -> DataFrame:
         folders = ([base] if base else []) + newer
         if not folders:
             return self.fold(spark.createDataFrame([], self.schema))
@@ -88,23 +106,26 @@ class BatchTable:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table as of the last batch; read as stored when no batch came after the last compaction."""
-        _, base, newer = self.folders(spark, root)
+        base, _, newer = self.folders(spark, root)
         if base and not newer:
             return spark.read.parquet(f"{base}/view")
         return self.view(self.rows(spark, root))
 
     def compact(self, spark: SparkSession, root: str) -> DataFrame:
         """Fold all batches into a new base and store the table itself beside it; returns the table."""
-        last, base, newer = self.folders(spark, root)
+        base, held, newer = self.folders(spark, root)
         if newer or not base:
-            folded = self.rows(spark, root)
-            self._write(spark, f"{root}/base-{last:010d}", [("rows", lambda _: folded), ("view", self.view)])
+            folded = self._folded(spark, base, newer)
+            names = [*held, *(folder.rpartition("/")[2] for folder in newer)]
+            self._write(spark, f"{root}/base", [("rows", lambda _: folded), ("view", self.view)], "\n".join(names))
         return self.read(spark, root)
 
-    def _write(self, spark: SparkSession, name: str, tables: list) -> str:
+    def _write(self, spark: SparkSession, name: str, tables: list, note: str = "") -> str:
         folder, stored = f"{name}-{uuid.uuid4().hex[:12]}", None
         for table, build in tables:
             stored = write_table(build(stored), f"{folder}/{table}")
         fs, marker = _fs(spark, f"{folder}/{COMMIT_MARKER}")
-        fs.create(marker, True).close()
+        stream = fs.create(marker, True)
+        stream.writeBytes(note)
+        stream.close()
         return folder
