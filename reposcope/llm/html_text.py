@@ -7,8 +7,11 @@ lines are deleted.  The contents of a frame element often rotate (another
 advert, other links), so such an element is one line that is known by its markup, not by its words.
 
 Inside what a page marks as its article, single lines recur as headings and
-quotations, so there only whole elements with a class, id or role are deleted if the neighbour has all
-their lines, as it has those of a notice.  Articles that are copies of each other lose nothing.
+quotations, so there only whole elements with a class, id or role are deleted: if the neighbour has all
+their lines, as it has those of a notice, or if their names speak of a frame and the neighbour has an
+element marked alike.  Names alone decide only where there is no neighbour.  Articles that are
+copies of each other lose nothing.  Outside a marked article, an element that the neighbour has too,
+marked alike, is frame whatever its words.
 """
 
 from __future__ import annotations
@@ -23,13 +26,14 @@ from pyspark.sql import functions as F
 
 from reposcope.llm import tables
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Outside quotes no tag runs past the next "<", so unclosed ones cost no more than their own length.
+TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose contents are not text to read.
-RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "select", "object"}
+RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-          "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
+          "ins", "kbd", "label", "mark", "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msup", "mtext", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 ARTICLE = {"article", "main"}
 FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -41,8 +45,12 @@ FRAME_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
 # In a name, these say what surrounds or lacks a frame: "with-sidebar", "ad-free".
 NEGATIONS = {"free", "has", "no", "with", "without"}
 
-# What it is compared by, its text, whether it lies in the article, and the number of the innermost named element around it there.
-Line = tuple[str, str, bool, int]
+# Names that need no neighbour to confirm them inside an article.
+SURE = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "sponsored"}
+
+# What it is compared by, its text, whether it lies in the article, and of the innermost element around it that has
+# a class, id or role: its number (inside the article) and how it is marked (if that may tell that it is frame).
+Line = tuple[str, str, bool, int, str]
 
 
 def _frame_name(tag: str, attributes: str, in_article: bool) -> str | None:
@@ -68,14 +76,15 @@ def lines_of(html: str | None) -> list[Line]:
     html, lines, words = html or "", [], []
     stack: list[str] = []
     frame: tuple[int, str] | None = None  # depth and name of the outermost open frame element
-    named: list[tuple[int, int]] = []  # depth and number of the open elements with a name inside the article
+    named: list[tuple[int, bool, int, str]] = []  # open elements with a name: depth, whether in the article, number, mark
     article = at = count = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            lines.append((f"\0{frame[1]}" if frame else text, text, article > 0 and not frame, named[-1][1] if named else 0))
+            around = named[-1][2:] if named and named[-1][1] == (article > 0) else (0, "")
+            lines.append((f"\0{frame[1]}" if frame else text, text, article > 0 and not frame, *around))
 
     while match := TAG.search(html, at):
         words.append(html[at:match.start()])
@@ -108,12 +117,16 @@ def lines_of(html: str | None) -> list[Line]:
         if tag in VOID or attributes.endswith("/"):
             continue
         name = None if frame else _frame_name(tag, attributes, article > 0)
-        if name:
+        doubtful = name and article and tag not in FRAME and name not in SURE
+        if name and not doubtful:
             flush()
             frame = (len(stack), name)
-        elif article and tag not in INLINE and tag not in ARTICLE and ATTRIBUTE.search(attributes):
-            count += 1
-            named.append((len(stack), count))
+        elif tag not in INLINE and tag not in ARTICLE and not (article and named and named[-1][1] and named[-1][3]):
+            values = ["".join(value) for _, *value in ATTRIBUTE.findall(attributes)]
+            if values:
+                count += 1
+                mark = f"{tag} {name}" if doubtful else "" if article else " ".join([tag, *values])
+                named.append((len(stack), article > 0, count if article else 0, mark))
         stack.append(tag)
         article += tag in ARTICLE
     words.append(html[at:])
@@ -124,9 +137,16 @@ def lines_of(html: str | None) -> list[Line]:
 def shared_places(own: list[str], other: list[str]) -> set[int]:
     """Places in ``own`` that belong to a longest common subsequence with ``other``.
 
-    The dynamic program keeps one bit per place of ``own``: a row is a single
+    Equal ends are cut off first.  The dynamic program keeps one bit per place of ``own``: a row is a single
     large integer, so long pages stay cheap.
     """
+    start = end = 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    while end < min(len(own), len(other)) - start and own[-1 - end] == other[-1 - end]:
+        end += 1
+    ends = {*range(start), *range(len(own) - end, len(own))}
+    own, other = own[start:len(own) - end], other[start:len(other) - end]
     masks: dict[str, int] = {}
     for place, key in enumerate(own):
         masks[key] = masks.get(key, 0) | 1 << place
@@ -143,8 +163,8 @@ def shared_places(own: list[str], other: list[str]) -> set[int]:
             i -= 1
         else:
             i, j = i - 1, j - 1
-            found.add(j)
-    return found
+            found.add(start + j)
+    return found | ends
 
 
 def _repeated_elements(own: list[Line], other: list[Line]) -> set[int]:
@@ -167,10 +187,14 @@ def main_text(own: list[Line], other: list[Line]) -> str:
     (inside, outside), (their_inside, their_outside) = (
         ([line for line in lines if line[2]], [line for line in lines if not line[2]]) for lines in (own, other))
     repeated = _repeated_elements(inside, their_inside)
-    left = {id(line) for line in inside if line[3] not in repeated}
+    marks = {line[4] for line in their_inside}
+    left = {id(line) for line in inside
+            if line[3] not in repeated and not (line[4] and (line[4] in marks or not their_inside))}
     if other or not inside:
         shared = shared_places([line[0] for line in outside], [line[0] for line in their_outside])
-        left |= {id(line) for place, line in enumerate(outside) if place not in shared and not line[0].startswith("\0")}
+        marks = {line[4] for line in their_outside} - {""} if inside else set()
+        left |= {id(line) for place, line in enumerate(outside)
+                 if place not in shared and line[4] not in marks and not line[0].startswith("\0")}
     return "\n\n".join(line[1] for line in own if id(line) in left)
 
 
@@ -179,8 +203,9 @@ def extract(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id, url and html; other columns are ignored.  Null
     and empty pages have an empty text.  A page is compared with the one before
-    it in the order of paths, or with the next if it comes first.  Pages with the same path, or none on
-    their host, are not compared: they lose only what their markup shows to be frame.  Repeated rows stay.
+    it in the order of paths and queries, or with the next if it comes first.  Pages with the same address or the
+    same lines are not compared with each other; one without any other page on
+    its host loses only what its markup shows to be frame.  Repeated rows stay.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []         # first pages of a host, until one with another path comes
@@ -197,8 +222,8 @@ def extract(pages: DataFrame) -> DataFrame:
             found = []
             for page_id, url, html, host, path in zip(*(column.to_pylist() for column in batch.columns)):
                 new = lines_of(html)
-                if (host, path) != place:
-                    same_host = place is not None and host == place[0]
+                same_host = place is not None and host == place[0]
+                if (host, path) != place and not (same_host and new == lines):
                     found += [(*page, main_text(held, new if same_host else [])) for *page, held in waiting]
                     waiting, before = [], lines if same_host else None
                     place = (host, path)
@@ -210,10 +235,10 @@ def extract(pages: DataFrame) -> DataFrame:
             yield written(found)
         yield written([(*page, main_text(held, [])) for *page, held in waiting])
 
-    address = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://|[?#].*$", "")
+    address = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://|#.*$", "")
     placed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
-                          F.substring_index(address, "/", 1).alias("host"),
-                          F.regexp_replace(address, "^[^/]*|/$", "").alias("path"))
+                          F.regexp_extract(address, "^[^/?]*", 0).alias("host"),
+                          F.regexp_replace(address, r"^[^/?]*|/(?=\?|$)", "").alias("path"))
     ordered = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     return ordered.mapInArrow(rows, "page_id long, url string, text string")
 

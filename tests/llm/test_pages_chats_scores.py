@@ -1,6 +1,7 @@
 """Page texts, chat formats, archive audits and masked pseudo-likelihood on made-up rows."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,6 +59,36 @@ def test_neighbours_decide_on_pages_with_an_article(spark):
     assert found[5][0] == "Daily news" and found[5][-1] == "As they say"
 
 
+def texts(spark, *pages):
+    rows = [(k, url, html, "h", "t") for k, (url, html) in enumerate(pages)]
+    found = {row.page_id: row.text.split("\n\n") for row in html_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    return [found[k] for k in range(len(pages))]
+
+
+def test_names_alone_do_not_delete_text_of_an_article(spark):
+    own = ('<p class="byline">By {0}</p><div class="offer-box">Offer {0}</div><article><p>{0} story that is told here</p>{1}'
+           '<div class="promo">Try {0}</div><div id="comments">Reader {0}</div></article>')
+    extra = ('<p class="share-price">Shares at 7</p><section id="notice-of-intent"><p>We intend</p></section>'
+             '<table class="menu"><tr><td>Soup</table><p>So <math><mi>x</mi></math> is one</p>')
+    one, two = texts(spark, ("http://a.test/1", own.format("One", extra)), ("http://a.test/2", own.format("Two", "")))
+    assert one == ["One story that is told here", "Shares at 7", "We intend", "Soup", "So x is one"]
+    assert two == ["Two story that is told here"]
+
+
+def test_pages_that_differ_in_the_query_are_compared(spark):
+    page = "<div>Welcome to the site</div><p>{}</p>"
+    found = texts(spark, ("http://a.test/index?id=1", page.format("One")), ("http://a.test/index?id=2", page.format("Two")),
+                  ("http://a.test/index?id=2&from=mail", page.format("Two")))
+    assert found == [["One"], ["Two"], ["Two"]]
+
+
+def test_unclosed_tags_take_little_time():
+    for part in ('<a href="x ', "<b x='", "<!", "<i ", '<p "'):
+        start = time.process_time()
+        html_text.lines_of(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 5, part
+
+
 # The events and turns below are made up for the test.
 EVENTS = "conv_id long, turn long, message long, seq long, kind string, role string, text string, reset string"
 
