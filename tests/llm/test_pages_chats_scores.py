@@ -157,3 +157,18 @@ def test_network_prefers_text_like_its_corpus(spark):
     assert found[4].n_chars == found[5].n_chars == 0 and found[4].mean_log_likelihood is None
     assert found[9].mean_log_likelihood > found[12].mean_log_likelihood + 0.5
     assert masked_lm.score_documents(no_documents(spark)).count() == 0
+
+
+def test_records_that_only_moved_are_not_reported(spark):
+    # A made-up archive; its replica lost one record and has a changed and an added one, so later ones lie elsewhere.
+    records = [f"WARC/1.1\r\nWARC-Record-ID: <urn:r:{k}>\r\n\r\n{'x' * (k * 37 % 3000)}" for k in range(400)]
+    replica = [*records[:7], *records[8:250], records[250] + " longer", *records[251:300], "WARC-Record-ID: <urn:new>", *records[300:]]
+
+    def stored(bodies):
+        places = np.cumsum([0, *map(len, bodies)])[:-1].tolist()
+        rows = [(1, place, body.encode()) for place, body in zip(places, bodies)]
+        return places, fixity.merkle_tree(spark.createDataFrame(rows, "archive long, offset long, record binary"))
+
+    (places, original), (their_places, copy) = stored(records), stored(replica)
+    found = sorted((row.state, row.offset) for row in fixity.audit(original, copy).collect())
+    assert found == [("damaged", places[250]), ("extra", their_places[299]), ("missing", places[7])]
