@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reposcope.llm import tables
+from reposcope.llm.tokens import forget_words
 
 DIMENSIONS = 8192
 # Expected number of labelled texts per language that the centroids are fitted on.
@@ -147,6 +148,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def nearest(texts: pd.Series) -> pd.DataFrame:
+        forget_words()
         (languages, centroids, idf, least_cosine), rows = shared.value, []
         for text in texts:
             present, weights = _weights(trigrams(text))
