@@ -28,3 +28,8 @@ def test_malformed_hosts_are_kept(spark):
     rows = spark.createDataFrame([(u,) for u in urls], "u string").select(url_host(F.col("u")), canonical_url(F.col("u"))).collect()
     assert [row[0] for row in rows] == ["a%zz.test", "你.test", "b.test"]
     assert all(row[1] is not None for row in rows)
+
+
+def test_hosts_can_be_kept_as_written(spark):
+    frame = spark.createDataFrame([("https://WWW.ex%61mple.test./p",)], "u string")
+    assert tuple(frame.select(url_host(F.col("u")), url_host(F.col("u"), decoded=False)).first()) == ("example.test", "ex%61mple.test")
