@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reposcope.plans import (
-    attribution, authors, catalog, change_log, claims, graph, growth, influence, languages, lines, messages,
-    passages, reposts, search, similarity, snapshots, texts, upsert,
+    attribution, authors, catalog, change_log, claims, excerpts, graph, growth, influence, languages, lines, messages,
+    passages, periods, reposts, search, similarity, snapshots, texts, upsert,
 )
 from reposcope.streaming import alerts, commits, snapshot
 
@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
         reposts.owner_portfolio, reposts.repost_delay, claims.credit_claims,
         lines.text_line_changes, lines.line_authorship, search.live_text_search_index,
         growth.live_bytes_over_time, influence.copy_influence, passages.discover_reposts,
+        excerpts.excerpt_edits, periods.activity_change_points,
         messages.commit_message_terms, graph.content_copy_graph, authors.bot_commit_detection,
     ]
 }

@@ -33,8 +33,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 
 def runs(texts: DataFrame, key: str) -> DataFrame:
-    """Every run of ``RUN`` terms of every text: key, place (from 0), and the run as a 128-bit hash (run, check)."""
-    terms = texts.select(key, text_terms(F.col("text_body")).alias("terms")).filter(F.size("terms") >= RUN)
+    """The runs (see ``term_runs``) of every text."""
+    return term_runs(texts.select(key, text_terms(F.col("text_body")).alias("terms")), key)
+
+
+def term_runs(texts: DataFrame, key: str) -> DataFrame:
+    """Every run of ``RUN`` of the ``terms`` of every text: key, place (from 0), and the run's hash in two parts (run, check)."""
+    terms = texts.filter(F.size("terms") >= RUN)
     hashed = F.expr(f"transform(sequence(1, size(terms) - {RUN - 1}), at -> struct("
                     f"xxhash64(slice(terms, at, {RUN})) as run, hash(slice(terms, at, {RUN})) as check))")
     return terms.select(key, F.posexplode(hashed).alias("place", "h")).select(key, "place", "h.run", "h.check")
