@@ -98,10 +98,13 @@ def commit_messages(raw: DataFrame) -> DataFrame:
 
 def commits_with_messages(raw: DataFrame) -> DataFrame:
     """Commit table of raw records whose counts come from a change log without authors and messages."""
-    counts = build_commit_log(change_log(raw, ["size_bytes", "committed_at"]))
-    messages = commit_messages(raw)
-    return (counts.drop("author", "message").join(messages, ["repo_id", "commit_id"])
-            .select(*counts.columns))
+    return add_messages(build_commit_log(change_log(raw, ["size_bytes", "committed_at"])), commit_messages(raw))
+
+
+def add_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """The commit table with author and message taken from ``messages``."""
+    return (commits.drop("author", "message").join(messages, ["repo_id", "commit_id"])
+            .select(*commits.columns))
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
