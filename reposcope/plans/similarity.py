@@ -27,23 +27,24 @@ def shingle_sets(verified: DataFrame) -> DataFrame:
 
 
 def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """(canonical_sha256, n, rest, shingle): the shingles by which a text's near copies are found.
+    """(text_id, n, rest, shingle): the shingles by which a text's near copies are found.
 
     Two texts at the threshold share at least that part of the larger one's
     shingles.  With shingles ordered rarest first, each must then share one of
     its first n - ceil(threshold * n) + 1 with the other.  Shingles travel as
-    hashes; those of one text only find nothing and are left out.  ``rest``
-    counts the text's shingles from this one on.
+    hashes; those of one text only come first and find nothing, so they are only
+    counted.  ``rest`` counts the text's shingles from this one on.
     """
-    hashed = sets.select("canonical_sha256", F.size("shingles").alias("n"), F.explode(
+    hashed = sets.select("text_id", F.size("shingles").alias("n"), F.explode(
         F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingle"))
-    held = hashed.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    ordered = (hashed.join(held, "shingle").groupBy("canonical_sha256", "n")
+    held = hashed.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") > 1)
+    # Spark takes exploded rows to be as small as the texts' compressed files and would send them all to the driver.
+    ordered = (hashed.hint("merge").join(held, "shingle").groupBy("text_id", "n")
                .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("ordered")))
-    length = F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1
-    return (ordered.select("canonical_sha256", "n", F.posexplode(F.slice("ordered", 1, length)).alias("at", "s"))
-            .filter(F.col("s.df") > 1)
-            .select("canonical_sha256", "n", (F.col("n") - F.col("at")).alias("rest"), F.col("s.shingle").alias("shingle")))
+    length = F.size("ordered") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1
+    return (ordered.select("text_id", "n", F.size("ordered").alias("shared"),
+                           F.posexplode(F.slice("ordered", 1, F.greatest(length, F.lit(0)))).alias("at", "s"))
+            .select("text_id", "n", (F.col("shared") - F.col("at")).alias("rest"), F.col("s.shingle").alias("shingle")))
 
 
 def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -55,19 +56,18 @@ def build_near_duplicate_texts(verified: DataFrame, threshold: float = SIMILARIT
     then scored exactly on its two shingle sets.
     """
     storage_root(verified.sparkSession)
-    sets = shingle_sets(verified).checkpoint()
+    sets = shingle_sets(verified).withColumn("text_id", F.monotonically_increasing_id()).checkpoint()
     rare = rare_shingles(sets, threshold).checkpoint()
-    left = rare.select(F.col("canonical_sha256").alias("content_a"), F.col("n").alias("na"),
-                       F.col("rest").alias("ra"), "shingle")
-    right = rare.select(F.col("canonical_sha256").alias("content_b"), F.col("n").alias("nb"),
-                        F.col("rest").alias("rb"), F.col("shingle").alias("other"))
+    left = rare.select(F.col("text_id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"), "shingle")
+    right = rare.select(F.col("text_id").alias("b"), F.col("n").alias("nb"), F.col("rest").alias("rb"),
+                        F.col("shingle").alias("other"))
     reach = (1 + threshold) * F.least("ra", "rb") >= threshold * (F.col("na") + F.col("nb")) - 1e-6
-    candidates = (left.join(right, (F.col("shingle") == F.col("other")) & (F.col("content_a") < F.col("content_b")) & reach)
-                  .select("content_a", "content_b").distinct())
-    a = sets.select(F.col("canonical_sha256").alias("content_a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("canonical_sha256").alias("content_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(a, "content_a").join(b, "content_b").select(
-        "content_a", "content_b",
+    candidates = (left.hint("merge").join(right, (F.col("shingle") == F.col("other")) & (F.col("a") < F.col("b")) & reach)
+                  .select("a", "b").distinct())
+    a = sets.select(F.col("text_id").alias("a"), F.col("canonical_sha256").alias("ha"), F.col("shingles").alias("sa"))
+    b = sets.select(F.col("text_id").alias("b"), F.col("canonical_sha256").alias("hb"), F.col("shingles").alias("sb"))
+    scored = candidates.join(a.hint("merge"), "a").join(b.hint("merge"), "b").select(
+        F.least("ha", "hb").alias("content_a"), F.greatest("ha", "hb").alias("content_b"),
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)
 

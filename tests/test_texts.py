@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reposcope.plans import texts
-from reposcope.plans.similarity import build_near_duplicate_texts
+from reposcope.plans.similarity import build_near_duplicate_texts, rare_shingles
 from reposcope.sources import read_table
 from tests.rows import sha, texts_df
 
@@ -107,3 +107,12 @@ def test_near_duplicates_against_brute_force(spark):
     assert want, "the built rows hold near copies"
     assert set(got) == want
     assert all(abs(truth[p] - j) < 1e-12 for p, j in got.items())
+
+
+def test_shingles_are_counted_without_passing_through_the_driver(spark, capsys):
+    # Made-up sets, small enough that Spark would broadcast them.
+    rows = [(i, [f"s{i}", f"s{i + 1}", "common"]) for i in range(20)]
+    found = rare_shingles(spark.createDataFrame(rows, "text_id long, shingles array<string>"), 0.8)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r.text_id for r in found.collect()} == set(range(1, 19)), "the prefix of the first and last text is a shingle of its own"
