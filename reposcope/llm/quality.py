@@ -1,13 +1,13 @@
 """Quality rules: repetition counts and perplexity bands of an n-gram model.
 
-Spark counts the character n-grams of all texts.  From those counts a modified
-Kneser-Ney model is fitted and stored as sorted arrays of n-gram hashes, with
+Spark counts the n-grams of all texts.  From those counts a modified
+Kneser-Ney model is fitted and stored as sorted arrays of n-grams, with
 the log-probabilities beside them.  One model serves all languages, since the
-preceding characters show which is meant; so a text that quotes another
+preceding symbols show which is meant; so a text that quotes another
 language is not taken for noise.  Each language has its own band, though.
-Characters are reduced to ``SYMBOLS`` classes, so an n-gram's hash is its
-number in base ``SYMBOLS``: free of collisions and bounded, whatever the
-size of the corpus.
+The symbols are the bytes of the texts in UTF-8: every character of every
+script counts as itself, no text has an unknown symbol, and the model grows
+only with the number of different runs of ``ORDER`` bytes, far slower than the corpus.
 
 A text's log-perplexity is its negative log-probability per letter, so runs of
 easily predicted symbols do not lower it.  A text is rejected if that lies outside
@@ -18,90 +18,33 @@ The band is the median plus or minus ``BAND`` quartile distances over all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reposcope.llm import tables, words
-from reposcope.llm.tokens import forget_words
+from reposcope.llm import byte_windows, tables, words
+from reposcope.llm.byte_windows import SYMBOLS
 
 ORDER = 4
 BAND = 6.0
-# Classes: space, newline, digit, stop, mark, other punctuation, symbol, capital, a-z, 12 for other letters.
-SYMBOLS = 46
-FIRST_LETTER, OTHER_LETTERS = 7, 34
+# The first bytes of letters: a-z, A-Z and of characters from U+00C0 on.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(0xC3, 256)]] = True
 MARKED = np.zeros(256, dtype=bool)
 MARKED[list(b"#*$%&|<>")] = True
 
 MIN_WORDS, WINDOW, MAX_REPEATED_PERCENT = 20, 8, 30
 
 
-def _classes() -> np.ndarray:
-    """The class of every character below U+0250; later ones count as letters."""
-    table = np.full(0x250, 5, dtype=np.int32)
-    for code in range(0x250):
-        char = chr(code)
-        if char == "\n":
-            table[code] = 1
-        elif char.isspace():
-            table[code] = 0
-        elif char.isdigit():
-            table[code] = 2
-        elif char in ".,;:":
-            table[code] = 3
-        elif char in "!?":
-            table[code] = 4
-        elif char in "#*$%&|<>":
-            table[code] = 6
-        elif char.isupper():
-            table[code] = 7
-        elif "a" <= char <= "z":
-            table[code] = 8 + code - ord("a")
-        elif char.isalpha():
-            table[code] = OTHER_LETTERS + code % 12
-    return table
-
-
-CLASSES = _classes()
+def grams_of(data: np.ndarray) -> np.ndarray:
+    """One number per byte: the n-gram that ends with it, in base ``SYMBOLS``."""
+    return byte_windows.numbered(data, ORDER - 1, 0)
 
 
 def ngrams(text: str) -> np.ndarray:
-    """One number per character: the classes of it and the three before, the last as lowest digit."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    if not len(codes):
-        return np.empty(0, dtype=np.int32)
-    near = np.minimum(codes, np.uint32(0x24F))
-    symbols = np.where(codes < 0x250, CLASSES[near], OTHER_LETTERS + (codes % 12).astype(np.int32))
-    padded = np.concatenate([np.ones(ORDER - 1, dtype=np.int32), symbols.astype(np.int32)])
-    grams = np.zeros(len(codes), dtype=np.int32)
-    for step in range(ORDER):
-        grams = grams * SYMBOLS + padded[step:step + len(codes)]
-    return grams
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """gram and n over all texts."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_words()
-        total = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
-        for batch in batches:
-            pending, held = [], 0
-            for text in [*batch.column(0).to_pylist(), None]:
-                pending.append(ngrams(text or ""))
-                held += len(pending[-1])
-                if held > 2_000_000:
-                    total += np.bincount(np.concatenate(pending), minlength=len(total))
-                    pending, held = [], 0
-            total += np.bincount(np.concatenate(pending), minlength=len(total))
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(total[grams])], names=["gram", "n"])
-
-    parts = docs.select(F.col("text").cast("string")).mapInArrow(rows, "gram long, n long")
-    return parts.groupBy("gram").agg(F.sum("n").alias("n"))
+    """The n-grams of a text's bytes, one for each; a text begins after newlines."""
+    return grams_of(byte_windows.utf8(text))
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -152,11 +95,13 @@ def log_probabilities(model: list[tuple[np.ndarray, ...]], grams: np.ndarray, or
 
 
 def fit_model(docs: DataFrame) -> list[tuple[np.ndarray, ...]]:
-    """The model of all texts; its size is bounded by the number of possible n-grams."""
-    counted = count_ngrams(docs).toPandas().sort_values("gram")
+    """The model of all texts, at eight bytes for each different n-gram."""
+    counted = byte_windows.count(docs, grams_of).toPandas().sort_values("number")
     if counted.empty:
         return []
-    return fit_kneser_ney(counted["gram"].to_numpy(), counted["n"].to_numpy())
+    fitted = fit_kneser_ney(counted["number"].to_numpy(), counted["n"].to_numpy())
+    return [(grams.astype(np.uint32), logs.astype(np.float32), contexts.astype(np.uint32), backoff.astype(np.float32))
+            for grams, logs, contexts, backoff in fitted]
 
 
 def repetition(text: str, data: np.ndarray) -> tuple[int, int, int, int, int]:
@@ -192,10 +137,9 @@ def measured(docs: DataFrame, *columns: str) -> DataFrame:
         rows, model = [], shared.value
         for text in texts:
             text = text or ""
-            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-            grams = ngrams(text)
-            letters = int(np.count_nonzero(grams % SYMBOLS >= FIRST_LETTER))
-            cost = -float(log_probabilities(model, grams).sum()) / letters if letters else None
+            data = byte_windows.utf8(text)
+            letters = int(np.count_nonzero(LETTERS[data]))
+            cost = -float(log_probabilities(model, grams_of(data).astype(np.uint32)).sum(dtype=np.float64)) / letters if letters else None
             rows.append((*repetition(text, data), cost, letters))
         return pd.DataFrame(rows, columns=[m.split()[0] for m in MEASURES.split(", ")])
 

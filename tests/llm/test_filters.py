@@ -68,6 +68,20 @@ def test_kneser_ney_probabilities_sum_to_one():
         assert abs(np.exp(quality.log_probabilities(model, following)).sum() - 1) < 1e-6
 
 
+def test_no_two_characters_share_an_ngram():
+    letters = [chr(code) for code in (*range(0x20, 0x7F), *range(0xA1, 0x180), *range(0x391, 0x450), *range(0x4E00, 0x4F00))]
+    assert len({quality.ngrams(letter)[-1] for letter in letters}) == len(letters)
+
+
+def test_shuffled_letters_raise_perplexity_in_every_script(spark):
+    draw = random.Random(3)
+    text = " ".join(draw.choices("\u043f\u0440\u0438\u0432\u0435\u0442 \u0441\u043b\u043e\u0432\u043e \u0433\u043e\u0440\u043e\u0434".split(), k=300))
+    shuffled = " ".join("".join(draw.sample(word, len(word))) for word in text.split())
+    docs = spark.createDataFrame([(k, text, "ru") for k in range(30)] + [(50, shuffled, "ru")], "doc_id long, text string, lang string")
+    found = {row.doc_id: row.m.log_perplexity for row in quality.judged(docs, "doc_id").select("row.doc_id", "m").collect()}
+    assert found[50] > found[1] + 0.5
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     docs, labels = stored(spark, "documents"), stored(spark, "labels")
     judged = quality.judged(docs).select("row.doc_id", "kept", "base_failed").join(labels, "doc_id")
