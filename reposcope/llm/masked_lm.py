@@ -1,10 +1,14 @@
-"""Masked pseudo-likelihood: how well each character fits between its neighbours.
+"""Masked pseudo-likelihood: how well each byte of a text fits between its neighbours.
 
-A small network sees the two characters before and the two after a masked one
-and predicts it; a document's score is the sum of these conditional
-log-probabilities.  Characters are reduced to ``SYMBOLS`` classes.  Spark
-counts every window of all documents, so the network is trained in numpy on
-the whole corpus in condensed form, and each distinct window is predicted only once.
+A small network sees the two bytes before and the two after a masked one and
+predicts it; a document's score is the sum of these conditional
+log-probabilities.  Texts are read as UTF-8, so every character of every script
+counts as itself.
+
+Spark counts every window of all documents, so the network is trained on the
+whole corpus in condensed form: each task trains a copy on its share of the
+windows, and the copies' weights are averaged after every round.  The commonest
+windows are predicted once for all texts, the others where they occur.
 """
 
 from __future__ import annotations
@@ -17,69 +21,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reposcope.llm import tables
+from reposcope.llm import byte_windows, tables
+from reposcope.llm.byte_windows import SYMBOLS
 
 SIDE = 2
-SYMBOLS = 32  # a-z, capital, space, newline, digit, punctuation, other letter
-HIDDEN, STEPS, BATCH = 48, 1500, 4096
-
+HIDDEN, STEPS, BATCH = 48, 1500, 2048
+ROUNDS = 3
+SHARE = 1_000_000  # distinct windows that one task trains on
+COMMON = 200_000  # windows whose predictions are kept for all texts
 
-def _classes() -> np.ndarray:
-    table = np.full(0x250, 30, dtype=np.int32)
-    for code in range(0x250):
-        char = chr(code)
-        if "a" <= char <= "z":
-            table[code] = code - ord("a")
-        elif char.isupper():
-            table[code] = 26
-        elif char == "\n":
-            table[code] = 28
-        elif char.isspace():
-            table[code] = 27
-        elif char.isdigit():
-            table[code] = 29
-        elif char.isalpha():
-            table[code] = 31
-    return table
 
-
-CLASSES = _classes()
+def around(data: np.ndarray) -> np.ndarray:
+    """One number per byte: the bytes around it in base ``SYMBOLS``."""
+    return byte_windows.numbered(data, SIDE, SIDE)
 
 
 def windows(text: str | None) -> np.ndarray:
-    """One number per character: the classes around it in base ``SYMBOLS``; texts end in newlines on both sides."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    padded = np.full(len(codes) + 2 * SIDE, 28, dtype=np.int32)
-    padded[SIDE:SIDE + len(codes)] = np.where(codes < 0x250, CLASSES[np.minimum(codes, np.uint32(0x24F))], 31)
-    numbers = np.zeros(len(codes), dtype=np.int32)
-    for step in range(2 * SIDE + 1):
-        numbers = numbers * SYMBOLS + padded[step:step + len(codes)]
-    return numbers
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """All windows of all texts with their counts: number, n."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int64)
-        pending, held = [], 0
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            new, counts = np.unique(np.concatenate([*pending, np.empty(0, dtype=np.int32)]), return_counts=True)
-            both, where = np.unique(np.concatenate([known, new]), return_inverse=True)
-            return both, np.bincount(where, np.concatenate([totals, counts]), len(both)).astype(np.int64)
-
-        for batch in batches:
-            for text in batch.column(0):
-                pending.append(windows(text.as_py()))
-                held += len(pending[-1])
-                if held > 4_000_000:
-                    known, totals = merged()
-                    pending, held = [], 0
-        known, totals = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(totals)], names=["number", "n"])
-
-    parts = docs.select(F.col("text").cast("string")).mapInArrow(rows, "number int, n long")
-    return parts.groupBy("number").agg(F.sum("n").alias("n"))
+    """The windows of a text's bytes; texts lie between newlines."""
+    return around(byte_windows.utf8(text))
 
 
 def _split(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +57,17 @@ class Network:
         self.outputs = np.zeros((HIDDEN, SYMBOLS), dtype=np.float32)
         self.bias = np.zeros(SYMBOLS, dtype=np.float32)
 
+    @classmethod
+    def of(cls, weights: list[np.ndarray]) -> Network:
+        """A network with copies of the given inputs, outputs and bias."""
+        network = cls()
+        network.inputs, network.outputs, network.bias = (part.copy() for part in weights)
+        return network
+
+    def weights(self) -> list[np.ndarray]:
+        """Inputs, outputs and bias: plain arrays, which any Python worker can read."""
+        return [self.inputs, self.outputs, self.bias]
+
     def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden values and log-probabilities of every symbol."""
         hidden = np.tanh(self.inputs[around].sum(axis=1))
@@ -105,6 +75,14 @@ class Network:
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
+    def log_probabilities(self, numbers: np.ndarray) -> np.ndarray:
+        """The log-probability of each window's middle byte."""
+        logs = np.empty(len(numbers), dtype=np.float32)
+        for start in range(0, len(numbers), BATCH):
+            neighbours, masked = _split(numbers[start:start + BATCH])
+            logs[start:start + BATCH] = self.predict(neighbours)[1][np.arange(len(masked)), masked]
+        return logs
+
     def train(self, numbers: np.ndarray, counts: np.ndarray, steps: int = STEPS, seed: int = 0) -> None:
         """Adam in whole passes over all windows, each weighted by how often it occurs, for ``steps`` batches at least.
 
@@ -131,46 +109,81 @@ class Network:
             error[np.arange(len(picked)), masked] -= 1
             error *= share[picked, None].astype(np.float32)
             inner = (error @ self.outputs.T) * (1 - hidden ** 2)
-            by_input = np.zeros((len(self.inputs), len(picked)), dtype=np.float32)
+            by_input = np.zeros_like(self.inputs)
             for place in around.T:
-                by_input[place, np.arange(len(picked))] = 1
+                order = np.argsort(place, kind="stable")
+                used, starts = np.unique(place[order], return_index=True)
+                by_input[used] = np.add.reduceat(inner[order], starts)
             rate = 0.01 * (1 - step / (steps + 1))
-            for k, slope in enumerate([by_input @ inner, hidden.T @ error, error.sum(axis=0)]):
+            for k, slope in enumerate([by_input, hidden.T @ error, error.sum(axis=0)]):
                 first[k] += 0.1 * (slope - first[k])
                 second[k] += 0.01 * (slope ** 2 - second[k])
                 scale = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8
                 weights[k] -= (rate * first[k] / (1 - 0.9 ** step) / scale).astype(np.float32)
 
 
-def fit(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Every window of the corpus, sorted, and the log-probability of its middle character."""
-    counted = count_windows(docs).toPandas().sort_values("number")
-    numbers, counts = counted["number"].to_numpy(), counted["n"].to_numpy()
-    if not len(numbers):
-        return numbers, np.empty(0, dtype=np.float32)
-    network = Network()
-    network.train(numbers, counts)
-    logs = np.empty(len(numbers), dtype=np.float32)
-    for start in range(0, len(numbers), 50_000):
-        around, masked = _split(numbers[start:start + 50_000])
-        logs[start:start + 50_000] = network.predict(around)[1][np.arange(len(masked)), masked]
-    return numbers, logs
+def train_on(counted: DataFrame, network: Network) -> None:
+    """Train ``network`` on all counted windows, ``SHARE`` of them in a task."""
+    tasks = -(-counted.count() // SHARE)
+    rounds = min(tasks, ROUNDS)
+    for seed in range(rounds):
+        shared = counted.sparkSession.sparkContext.broadcast(network.weights())
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            share = pa.Table.from_batches(batches, pa.schema([("number", pa.int64()), ("n", pa.int64())]))
+            if share.num_rows:
+                own = Network.of(shared.value)
+                own.train(share["number"].to_numpy(), share["n"].to_numpy(), STEPS // rounds, seed)
+                weights = np.concatenate([part.ravel() for part in own.weights()])
+                yield pa.RecordBatch.from_arrays([pa.array([share.num_rows]), pa.array([weights.tobytes()])],
+                                                 names=["size", "weights"])
+
+        trained = counted.repartition(tasks, "number").mapInArrow(rows, "size long, weights binary").collect()
+        mean = np.average([np.frombuffer(row.weights, dtype=np.float32) for row in trained], axis=0,
+                          weights=[row.size for row in trained]).astype(np.float32)
+        first, second = network.inputs.size, network.inputs.size + network.outputs.size
+        network.inputs = mean[:first].reshape(network.inputs.shape)
+        network.outputs = mean[first:second].reshape(network.outputs.shape)
+        network.bias = mean[second:]
+
+
+def fit(docs: DataFrame, network: Network | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Train ``network`` on all texts; the commonest windows, sorted, and the log-probability of their middle byte."""
+    network = network or Network()
+    counted = tables.kept(byte_windows.count(docs, around), "byte-windows")
+    train_on(counted, network)
+    common = counted.orderBy(F.desc("n"), "number").limit(COMMON).select("number").toPandas()
+    numbers = np.sort(common["number"].to_numpy(dtype=np.int64))
+    return numbers, network.log_probabilities(numbers)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars, log_likelihood (sum over all characters) and mean_log_likelihood.
+    """doc_id, n_chars, log_likelihood (sum over the whole text) and mean_log_likelihood (per character).
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null
     and empty texts have no characters, a sum of 0 and a null mean.  Repeated rows score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit(docs))
+    network = Network()
+    common, logs = fit(docs, network)
+    shared = docs.sparkSession.sparkContext.broadcast((network.weights(), common, logs))
 
     @F.pandas_udf("struct<n_chars: long, log_likelihood: double>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        known, logs = shared.value
-        sums = [(len(found), float(logs[np.searchsorted(known, found)].sum(dtype=np.float64)) if len(found) else 0.0)
-                for found in map(windows, texts)]
-        return pd.DataFrame(sums, columns=["n_chars", "log_likelihood"])
+        weights, common, logs = shared.value
+        network = Network.of(weights)
+        rows, sums, others = [], np.zeros(len(texts)), [np.empty(0, dtype=np.int64)]
+        for row, text in enumerate(texts):
+            found = windows(text)
+            if len(found):
+                place = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                known = common[place] == found
+                sums[row] = logs[place[known]].sum(dtype=np.float64)
+                others.append(found[~known])
+                rows.append(np.full(len(others[-1]), row))
+        distinct, where = np.unique(np.concatenate(others), return_inverse=True)
+        if len(distinct):
+            sums += np.bincount(np.concatenate(rows), network.log_probabilities(distinct)[where], len(texts))
+        return pd.DataFrame({"n_chars": [len(text or "") for text in texts], "log_likelihood": sums})
 
     scored = docs.select("doc_id", score(F.col("text").cast("string")).alias("s")).select("doc_id", "s.*")
     return scored.withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_chars, 0)"))

@@ -159,6 +159,23 @@ def test_network_prefers_text_like_its_corpus(spark):
     assert masked_lm.score_documents(no_documents(spark)).count() == 0
 
 
+def test_order_of_letters_counts_in_every_script(spark, monkeypatch):
+    words = "\u043f\u0440\u0438\u0432\u0435\u0442 \u043c\u0438\u0440 \u0441\u043b\u043e\u0432\u043e \u0433\u043e\u0440\u043e\u0434".split()
+    draw = random.Random(3)
+    text = " ".join(draw.choices(words, k=400))
+    shuffled = " ".join("".join(draw.sample(word, len(word))) for word in text.split())
+    docs = spark.createDataFrame([(k, text) for k in range(20)] + [(50, shuffled)], "doc_id long, text string")
+    whole = {row.doc_id: row.mean_log_likelihood for row in masked_lm.score_documents(docs).collect()}
+    assert whole[1] > whole[50] + 0.5
+    # Windows that are not kept for all texts are predicted where they occur, with the same result.
+    monkeypatch.setattr(masked_lm, "COMMON", 5)
+    few = {row.doc_id: row.mean_log_likelihood for row in masked_lm.score_documents(docs).collect()}
+    assert all(abs(few[k] - whole[k]) < 1e-3 for k in whole)
+    monkeypatch.setattr(masked_lm, "SHARE", 150)
+    shares = {row.doc_id: row.mean_log_likelihood for row in masked_lm.score_documents(docs).collect()}
+    assert shares[1] > shares[50] + 0.2
+
+
 def test_records_that_only_moved_are_not_reported(spark):
     # A made-up archive; its replica lost one record and has a changed and an added one, so later ones lie elsewhere.
     records = [f"WARC/1.1\r\nWARC-Record-ID: <urn:r:{k}>\r\n\r\n{'x' * (k * 37 % 3000)}" for k in range(400)]
