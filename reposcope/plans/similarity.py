@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reposcope.functions.shingles import text_shingles
 from reposcope.functions.unicode import collapse_space, nfkc
@@ -80,9 +79,8 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- excerpt search
 
 MIN_CORE_CHARS = 20
-ANCHOR_CHARS = 10
-EDGE_CHARS = 3
-ANCHORS_PER_EXCERPT = 3
+EDGE, PART, LONG = 3, 7, 14  # characters by which a word that may be cut is known
+RUN_WORDS = 4
 
 
 def normalized(col: Column) -> Column:
@@ -95,122 +93,77 @@ def excerpt_core(col: Column) -> Column:
     return F.regexp_extract(normalized(col), r"^[^ ]* (.*) [^ ]*$", 1)
 
 
-def text_anchors(texts: DataFrame) -> DataFrame:
-    """(kind, anchor, content_sha256) for every verified text, possibly repeated.
+def lowest(hashes: str, width: int) -> Column:
+    """The lowest of every ``width`` neighbouring values of an array column, each value once (none for fewer values).
 
-    Kinds: 'b' pairs of adjacent whole tokens; 'e' a
-    whole token with the first three characters of the next; 'f' the last
-    three characters of a token with the next whole token; 'p' and 's' the
-    first and last ten characters of tokens of at least ten; 'g' every
-    ten-character run inside tokens of at least twenty.  Each is a
-    condition any text containing an excerpt core must meet (see
-    ``core_anchors``).
+    Wherever a stretch of at least that many values stands in a longer array, all its lowest values are found there too.
     """
-    split = texts.select("content_sha256", F.split("norm", " ").alias("toks"))
-    steps = F.sequence(F.lit(1), F.greatest(F.size("toks") - 1, F.lit(1)))
-
-    def adjacent(kind, left, right):
-        return split.select(
-            F.lit(kind).alias("kind"),
-            F.explode(F.array_distinct(F.transform(steps, lambda i: F.concat_ws(
-                " ", left(F.try_element_at("toks", i)), right(F.try_element_at("toks", i + 1))))))
-            .alias("anchor"),
-            "content_sha256").filter(F.col("anchor").contains(" "))
-
-    def whole_token(t):
-        return t
-
-    def head(t):
-        return F.substring(t, 1, EDGE_CHARS)
-
-    def tail(t):
-        return F.substring(t, -EDGE_CHARS, EDGE_CHARS)
-
-    pairs = (adjacent("b", whole_token, whole_token).unionByName(adjacent("e", whole_token, head))
-             .unionByName(adjacent("f", tail, whole_token)))
-    tokens = (split.select("content_sha256", F.explode(F.array_distinct("toks")).alias("t"))
-              .filter(F.col("t") != ""))
-    n = ANCHOR_CHARS
-    longer = tokens.filter(F.char_length("t") >= n)
-    prefix = longer.select(F.lit("p").alias("kind"), F.substring("t", 1, n).alias("anchor"), "content_sha256")
-    suffix = longer.select(F.lit("s").alias("kind"), F.expr(f"substring(t, -{n}, {n})").alias("anchor"),
-                           "content_sha256")
-    grams = (tokens.filter(F.char_length("t") >= 2 * n)
-             .select(F.lit("g").alias("kind"),
-                     F.explode(F.transform(F.sequence(F.lit(1), F.char_length("t") - F.lit(n - 1)),
-                                           lambda i: F.substring("t", i, n))).alias("anchor"),
-                     "content_sha256"))
-    return pairs.unionByName(prefix).unionByName(suffix).unionByName(grams)
-
-
-def core_anchors(cores: DataFrame) -> DataFrame:
-    """(sighting_id, kind, anchor): conditions a text containing the core must meet.
-
-    With tokens c1 .. cn of the core: interior tokens are whole tokens of
-    the text, so for n >= 4 adjacent interior tokens are adjacent whole
-    tokens there; for n = 3 the middle token is followed by a token
-    starting with c3, or follows a token ending with c1 (their first or
-    last three characters, when that long; otherwise the middle token has
-    at least fourteen characters and its first ten start a token); for
-    n = 2 the longer end
-    is a token prefix (c2) or suffix (c1) of at least ten characters; for
-    n = 1 the core lies inside one token of at least twenty characters and
-    so contains its first ten characters.
+    return F.expr(f"if(size({hashes}) < {width}, cast(array() as array<bigint>), array_distinct(transform("
+                  f"sequence(1, size({hashes}) - {width - 1}), i -> array_min(slice({hashes}, i, {width})))))")
+
+
+def exploded(arrays: DataFrame, key: str, name: str) -> DataFrame:
+    """The values of ``found``, one a row; a plain explode would make Spark compute each array once more to skip empty ones."""
+    return arrays.select(key, F.explode_outer("found").alias(name)).filter(F.col(name).isNotNull())
+
+
+def anchors(texts: DataFrame, key: str, text: str, best: bool = False) -> DataFrame:
+    """(key, anchor): hashes that every text shares with an excerpt core it contains.
+
+    A core may begin and end within a word of the text, so its first and last
+    word count only by the characters next to their neighbours.  In order of
+    how few texts share them, anchors are: runs of four whole words; a whole word
+    between the edges of its neighbours; the edges of two neighbours; an end
+    of one long word; a part of a very long one.  A core of ``MIN_CORE_CHARS`` has at
+    least one of them, and ``best`` keeps the first kind that a text has.
     """
-    n = ANCHOR_CHARS
-    toks = F.split("core", " ")
-    c1, c2 = F.element_at(toks, 1), F.element_at(toks, 2)
-    pairs = F.transform(F.sequence(F.lit(2), F.greatest(F.size(toks) - 2, F.lit(2))),
-                        lambda i: F.struct(F.lit("b").alias("kind"),
-                                           F.concat_ws(" ", F.try_element_at(toks, i),
-                                                       F.try_element_at(toks, i + 1)).alias("anchor")))
-    pair = F.when(F.char_length(c2) >= n,
-                  F.array(F.struct(F.lit("p").alias("kind"), F.substring(c2, 1, n).alias("anchor")))
-                  ).otherwise(F.array(F.struct(F.lit("s").alias("kind"),
-                                               F.substring(c1, -n, n).alias("anchor"))))
-    single = F.array(F.struct(F.lit("g").alias("kind"), F.substring(c1, 1, n).alias("anchor")))
-    c3 = F.element_at(toks, -1)
-    e = EDGE_CHARS
-    three = (F.when(F.char_length(c3) >= e, F.array(F.struct(
-                 F.lit("e").alias("kind"), F.concat_ws(" ", c2, F.substring(c3, 1, e)).alias("anchor"))))
-             .when(F.char_length(c1) >= e, F.array(F.struct(
-                 F.lit("f").alias("kind"), F.concat_ws(" ", F.substring(c1, -e, e), c2).alias("anchor"))))
-             .otherwise(F.array(F.struct(F.lit("p").alias("kind"),
-                                         F.substring(c2, 1, n).alias("anchor")))))
-    chosen = (F.when(F.size(toks) >= 4, pairs).when(F.size(toks) == 3, three)
-              .when(F.size(toks) == 2, pair).otherwise(single))
-    return (cores.select("sighting_id", F.explode(F.array_distinct(chosen)).alias("a"))
-            .select("sighting_id", F.col("a.kind").alias("kind"), F.col("a.anchor").alias("anchor")))
+    words = texts.select(key, F.split(text, " ").alias("w")).withColumn("at", F.expr("sequence(0, size(w) - 1)"))
+    open_start, open_end = f"(i > 1 or char_length(w[0]) >= {EDGE})", f"char_length(w[size(w) - 1]) >= {EDGE}"
+    between = (f"transform(filter(at, i -> i > 0 and i < size(w) - 1 and {open_start} and (i < size(w) - 2 or {open_end})), "
+               f"i -> xxhash64('word', right(w[i - 1], {EDGE}), w[i], left(w[i + 1], {EDGE})))")
+    edges = (f"concat(transform(filter(at, i -> i > 0 and {open_start} and char_length(w[i]) >= {PART}), "
+             f"i -> xxhash64('next', right(w[i - 1], {EDGE}), left(w[i], {PART}))), "
+             f"transform(filter(at, i -> i > 0 and char_length(w[i - 1]) >= {PART} and (i < size(w) - 1 or {open_end})), "
+             f"i -> xxhash64('last', right(w[i - 1], {PART}), left(w[i], {EDGE}))))")
+    ends = (f"concat(transform(filter(at, i -> i > 0 and char_length(w[i]) >= {LONG}), i -> xxhash64('start', left(w[i], {LONG}))), "
+            f"transform(filter(at, i -> i < size(w) - 1 and char_length(w[i]) >= {LONG}), i -> xxhash64('end', right(w[i], {LONG}))))")
+    runs = (f"transform(filter(at, i -> i > 0 and i < size(w) - {RUN_WORDS}), i -> xxhash64(slice(w, i + 1, {RUN_WORDS})))")
+    kinds = (words.select(key, F.expr(runs).alias("runs"), F.expr(between).alias("between"), F.expr(edges).alias("edges"),
+                          F.expr(ends).alias("ends"))
+             .select(key, F.array(lowest("runs", RUN_WORDS), "between", "edges", "ends").alias("kinds")))
+    found = F.expr("coalesce(get(filter(kinds, k -> size(k) > 0), 0), kinds[0])") if best else F.flatten("kinds")
+    long = words.filter("size(w) = 1") if best else words
+    parts = (exploded(long.select(key, F.expr(f"filter(w, t -> char_length(t) >= {MIN_CORE_CHARS})").alias("found")), key, "t")
+             .select(key, F.expr(f"transform(sequence(1, char_length(t) - {LONG - 1}), "
+                                 f"i -> xxhash64('part', substring(t, i, {LONG})))").alias("parts"))
+             .select(key, lowest("parts", MIN_CORE_CHARS - LONG + 1).alias("found")))
+    return exploded(kinds.select(key, F.array_distinct(found).alias("found")), key, "anchor").unionByName(
+        exploded(parts, key, "anchor"))
 
 
 def build_match_excerpts_to_texts(sightings: DataFrame, verified: DataFrame) -> DataFrame:
     """(sighting_id, content_sha256, given_match) for every verified text containing the excerpt core.
 
-    Candidate texts must hold the excerpt's rarest anchors (at most three,
-    ranked by how many texts hold them); every candidate is then checked
-    with an exact substring test, so the anchors only prune.  Only anchors
-    that some excerpt has are indexed.
+    Candidate texts hold the anchor of the excerpt that the fewest texts have;
+    every candidate is then checked with an exact substring test, so the
+    anchors only prune.  Only anchors that some excerpt has are indexed.
     """
     storage_root(verified.sparkSession)
-    texts = verified.select("content_sha256", normalized(F.col("text_body")).alias("norm")).checkpoint()
+    texts = verified.select(F.monotonically_increasing_id().alias("text_id"), "content_sha256",
+                            normalized(F.col("text_body")).alias("norm")).checkpoint()
     cores = (sightings.select("sighting_id", F.col("content_sha256").alias("given"),
                               excerpt_core(F.col("excerpt")).alias("core"))
-             .filter(F.char_length("core") >= MIN_CORE_CHARS))
-    needed = core_anchors(cores).checkpoint()
-    postings = (text_anchors(texts).join(needed.select("kind", "anchor").distinct(), ["kind", "anchor"], "left_semi")
-                .distinct().checkpoint())
-    df = postings.groupBy("kind", "anchor").agg(F.count(F.lit(1)).alias("df"))
-    wanted = needed.join(df, ["kind", "anchor"], "left").fillna(0, ["df"])
-    rank = Window.partitionBy("sighting_id").orderBy("df", "kind", "anchor")
-    chosen = (wanted.withColumn("r", F.row_number().over(rank))
-              .filter(F.col("r") <= ANCHORS_PER_EXCERPT))
-    need = chosen.groupBy("sighting_id").agg(F.count(F.lit(1)).alias("need"))
-    candidates = (chosen.join(postings, ["kind", "anchor"])
-                  .groupBy("sighting_id", "content_sha256").agg(F.count(F.lit(1)).alias("have"))
-                  .join(need, "sighting_id")
-                  .filter(F.col("have") == F.col("need"))
-                  .select("sighting_id", "content_sha256"))
-    return (candidates.join(cores, "sighting_id").join(texts, "content_sha256")
+             .filter(F.char_length("core") >= MIN_CORE_CHARS).checkpoint())
+    needed = anchors(cores, "sighting_id", "core", best=True).checkpoint()
+    # Spark takes exploded rows to be as small as the tables' compressed files and would send them all to the driver.
+    postings = (anchors(texts, "text_id", "norm")
+                .join(needed.select("anchor").distinct().hint("shuffle_hash"), "anchor", "left_semi").distinct().checkpoint())
+    held = postings.groupBy("anchor").agg(F.count(F.lit(1)).alias("df"))
+    rarest = (needed.hint("merge").join(held, "anchor", "left").groupBy("sighting_id")
+              .agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "anchor")).alias("rarest"))
+              .select("sighting_id", F.col("rarest.anchor").alias("anchor")))
+    candidates = rarest.join(cores.hint("merge"), "sighting_id").join(postings.hint("merge"), "anchor")
+    return (candidates.join(texts.hint("merge"), "text_id")
             .filter(F.instr("norm", F.col("core")) > 0)
             .select("sighting_id", "content_sha256",
                     F.coalesce(F.col("given") == F.col("content_sha256"), F.lit(False)).alias("given_match")))
