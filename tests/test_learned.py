@@ -1,5 +1,6 @@
 """Open-ended queries on built rows: bots, languages and excerpt attribution."""
 
+import math
 import random
 
 from reposcope.plans.attribution import build_fuzzy_excerpt_attribution
@@ -81,6 +82,33 @@ def test_edited_excerpts_find_their_source(spark):
     assert top == {i: sha(bodies[i]) for i in range(20)}
 
 
+def test_texts_that_score_alike_share_a_row(spark):
+    # Made-up texts over few words, so that most excerpts fit many of them.
+    rng = random.Random(4)
+    bodies = sorted({" ".join(rng.choice("abcde") for _ in range(rng.randint(2, 14))) for _ in range(60)})
+    excerpts = [" ".join(rng.choice("abcde") for _ in range(rng.randint(1, 7))) for _ in range(40)]
+    excerpts += excerpts[:5]
+    pairs = lambda w: set(zip(w, w[1:]))
+    held = {sha(body): pairs(body.split()) for body in bodies}
+    expected = {}
+    for k, excerpt in enumerate(excerpts):
+        w = excerpt.split()
+        asked = pairs(w[1:-1] if len(w) >= 3 else w)
+        weight = {p: math.log(1 + len(held) / max(1, sum(p in own for own in held.values()))) for p in asked}
+        for content, own in held.items():
+            score = round(sum(weight[p] for p in asked & own) / sum(weight.values()), 9) if asked else 0
+            if score >= 0.8:
+                expected.setdefault((k, score), []).append(content)
+    given = [sha(bodies[k]) for k in range(len(excerpts))]
+    sightings = [(k, at(k), "https://x.example/p", None, given[k], e, None, None) for k, e in enumerate(excerpts)]
+    verified = build_verified_texts(texts_df(spark, [(sha(b), 0, len(b), None, b) for b in bodies]))
+    found = build_fuzzy_excerpt_attribution(spark.createDataFrame(sightings, REPOST_SIGHTINGS), verified).collect()
+    assert {(r.sighting_id, round(r.score, 9)): (r.content_sha256, r.n_texts, r.given_match) for r in found} == {
+        key: (min(contents), len(contents), given[key[0]] in contents) for key, contents in expected.items()}
+    assert len(found) == len(expected) and max(r.n_texts for r in found) > 9
+    assert all(r.rank == 1 + sum(k == r.sighting_id and s > round(r.score, 9) for k, s in expected) for r in found)
+
+
 def test_credit_requests_grouped_by_notice_language(spark):
     # Made-up catalog and sightings.
     repos = spark.createDataFrame([
