@@ -6,15 +6,13 @@ log-probabilities.  Texts are read as UTF-8, so every character of every script
 counts as itself.
 
 Spark counts every window of all documents, so the network is trained on the
-whole corpus in condensed form: each task trains a copy on its share of the
-windows, and the copies' weights are averaged after every round.  The commonest
-windows are predicted once for all texts, the others where they occur.
+whole corpus in condensed form: each group of windows trains a copy of its own,
+and the copies' weights are averaged after every round.  The commonest windows
+are predicted once for all texts, the others where they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +25,7 @@ from reposcope.llm.byte_windows import SYMBOLS
 SIDE = 2
 HIDDEN, STEPS, BATCH = 48, 1500, 2048
 ROUNDS = 3
-SHARE = 1_000_000  # distinct windows that one task trains on
+SHARE = 1_000_000  # distinct windows that one copy trains on
 COMMON = 200_000  # windows whose predictions are kept for all texts
 
 
@@ -123,22 +121,23 @@ class Network:
 
 
 def train_on(counted: DataFrame, network: Network) -> None:
-    """Train ``network`` on all counted windows, ``SHARE`` of them in a task."""
-    tasks = -(-counted.count() // SHARE)
-    rounds = min(tasks, ROUNDS)
+    """Train ``network`` on all counted windows, in groups of about ``SHARE``.
+
+    Every group trains a whole copy, so their number depends on the windows alone and not on how Spark deals out its tasks.
+    """
+    groups = -(-counted.count() // SHARE)
+    rounds = min(groups, ROUNDS)
     for seed in range(rounds):
         shared = counted.sparkSession.sparkContext.broadcast(network.weights())
 
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            share = pa.Table.from_batches(batches, pa.schema([("number", pa.int64()), ("n", pa.int64())]))
-            if share.num_rows:
-                own = Network.of(shared.value)
-                own.train(share["number"].to_numpy(), share["n"].to_numpy(), STEPS // rounds, seed)
-                weights = np.concatenate([part.ravel() for part in own.weights()])
-                yield pa.RecordBatch.from_arrays([pa.array([share.num_rows]), pa.array([weights.tobytes()])],
-                                                 names=["size", "weights"])
+        def trained_copy(share: pa.Table) -> pa.Table:
+            own = Network.of(shared.value)
+            own.train(share["number"].to_numpy(), share["n"].to_numpy(), STEPS // rounds, seed)
+            weights = np.concatenate([part.ravel() for part in own.weights()])
+            return pa.table({"size": [share.num_rows], "weights": [weights.tobytes()]})
 
-        trained = counted.repartition(tasks, "number").mapInArrow(rows, "size long, weights binary").collect()
+        group = F.pmod(F.hash("number"), F.lit(groups)).alias("group")
+        trained = counted.groupBy(group).applyInArrow(trained_copy, "size long, weights binary").collect()
         mean = np.average([np.frombuffer(row.weights, dtype=np.float32) for row in trained], axis=0,
                           weights=[row.size for row in trained]).astype(np.float32)
         first, second = network.inputs.size, network.inputs.size + network.outputs.size

@@ -176,6 +176,16 @@ def test_order_of_letters_counts_in_every_script(spark, monkeypatch):
     assert shares[1] > shares[50] + 0.2
 
 
+def test_partitions_do_not_add_copies_of_the_network(spark, monkeypatch):
+    trained = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(masked_lm.Network, "train", lambda *_: trained.add(1))
+    counted = spark.range(3000).select(F.col("id").alias("number"), F.lit(1).cast("long").alias("n"))
+    deal = type(counted).repartition
+    monkeypatch.setattr(type(counted), "repartition", lambda self, n, *by: deal(self, max(n, 20), *by))
+    masked_lm.train_on(counted, masked_lm.Network())
+    assert trained.value == 1
+
+
 def test_records_that_only_moved_are_not_reported(spark):
     # A made-up archive; its replica lost one record and has a changed and an added one, so later ones lie elsewhere.
     records = [f"WARC/1.1\r\nWARC-Record-ID: <urn:r:{k}>\r\n\r\n{'x' * (k * 37 % 3000)}" for k in range(400)]
