@@ -30,29 +30,30 @@ def build_copy_influence(ch: DataFrame) -> DataFrame:
 
     Repositories that copy nothing spread their rank evenly, which only
     raises the base.  So ranks are solved for a base of one and scaled to sum to one at the end.
-    Each step adds what is passed on over one more copy; it stops once all further steps together
-    could not change any rank noticeably.
+    Each step adds what is passed on over one more copy.  If no repository gets more than some
+    amount in a step, all further steps together raise no rank by more than that share of it, since
+    every repository has a base of one.  So the number of steps does not grow with the number of repositories.
+    Links and ranks meet where they are stored and are not broadcast, so no step passes through the driver.
     """
     spark = ch.sparkSession
     found = write_table(copy_links(ch), fresh_dir(spark, "copy_links"))
     copied = found.groupBy("copier").agg(F.sum("n").alias("all"))
-    links = write_table(found.join(copied, "copier").select(
-        "copier", "source", (PASSED_ON * F.col("n") / F.col("all")).alias("share")), fresh_dir(spark, "copy_shares"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (found.join(copied, "copier").select("copier", "source", (PASSED_ON * F.col("n") / F.col("all")).alias("share"))
+             .repartition(parts, "copier").sortWithinPartitions("copier").checkpoint())
     repos = ch.select("repo_id").distinct()
     # What the last step passed on, and the rank so far; every rank is at least one.
     state = write_table(repos.select("repo_id", F.lit(1.0).alias("step"), F.lit(1.0).alias("rank")),
                         fresh_dir(spark, "copy_ranks"))
     while True:
         for _ in range(STEPS):
-            passed = (links.join(state.select(F.col("repo_id").alias("copier"), "step"), "copier")
+            passed = (links.join(state.select(F.col("repo_id").alias("copier"), "step").hint("merge"), "copier")
                       .groupBy(F.col("source").alias("repo_id")).agg(F.sum(F.col("share") * F.col("step")).alias("passed")))
-            state = state.join(passed, "repo_id", "left").select(
+            state = state.join(passed.hint("merge"), "repo_id", "left").select(
                 "repo_id", F.coalesce("passed", F.lit(0.0)).alias("step"),
                 (F.col("rank") + F.coalesce("passed", F.lit(0.0))).alias("rank"))
         state = write_table(state, fresh_dir(spark, "copy_ranks"))
-        # All later steps together pass on at most this multiple of the last one.
-        left = state.agg(F.sum("step")).first()[0] or 0.0
-        if left * PASSED_ON / (1 - PASSED_ON) <= TOLERANCE:
+        if (state.agg(F.max("step")).first()[0] or 0.0) <= TOLERANCE:
             break
     copies = found.groupBy(F.col("source").alias("repo_id")).agg(F.count(F.lit(1)).alias("n_copiers"))
     held = (setting_changes(ch).select("content_sha256", F.col("repo_id").alias("copier"))
