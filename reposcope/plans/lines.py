@@ -159,8 +159,9 @@ def build_line_authorship(ch: DataFrame, verified: DataFrame) -> DataFrame:
 
     A version brings in the lines that the verified version before it lacks.
     Going back from the live file, a line's origin is therefore the last version that brought it in.
-    Each distinct pair of neighbouring contents is compared once, and what
-    travels further is only the lines brought in, not the texts of all versions.
+    Lines that no later version brought in came with the file's first verified version, so only
+    lines that changes added are looked up one by one.  Each distinct pair of neighbouring contents
+    is compared once, and the lines of files that never changed travel only as whole texts.
     """
     spark = ch.sparkSession
     live = last_events(file_events(ch)).filter("sets = 1").select(
@@ -170,30 +171,32 @@ def build_line_authorship(ch: DataFrame, verified: DataFrame) -> DataFrame:
     before = versions_before(ch).join(ch.select(*CHANGE_KEY, "version_id"), CHANGE_KEY)
     chains = version_chains(before, live)
     known = lines.select("content_sha256")
-    versions = (ch.select("version_id", "content_sha256", "committed_at", "first_observed_at")
+    versions = (ch.select("version_id", "content_sha256", "committed_at", "first_observed_at", "commit_id", "author")
                 .join(known, "content_sha256", "left_semi").join(chains, "version_id")
                 .withColumn("order_at", F.coalesce("committed_at", F.lit("0001-01-01").cast("timestamp_ntz"))))
     order = ["order_at", "first_observed_at", "version_id"]
     steps = write_table(
         with_neighbours(versions, ["file_id"], order, hour_of("order_at"), ["content_sha256"]).select(
-            "file_id", *order, F.col("content_sha256").alias("new"),
-            F.coalesce("prev_content_sha256", F.lit("")).alias("old")).filter("new <> old"),
-        fresh_dir(spark, "version_steps"))
-    brought = (steps.select("old", "new").distinct()
+            "file_id", F.struct(*order, "commit_id", "author", "committed_at").alias("origin"),
+            F.col("content_sha256").alias("new"), F.col("prev_content_sha256").alias("old"))
+        .filter("old IS NULL OR new <> old"), fresh_dir(spark, "version_steps"))
+    later = steps.filter("old IS NOT NULL")
+    brought = (later.select("old", "new").distinct()
                .join(lines.select(F.col("content_sha256").alias("new"), F.col("lines").alias("new_lines")), "new")
-               .join(lines.select(F.col("content_sha256").alias("old"), F.col("lines").alias("old_lines")), "old", "left")
-               .select("old", "new", F.explode(F.array_except(
-                   "new_lines", F.coalesce("old_lines", F.array().cast("array<string>")))).alias("line")))
-    origins = steps.join(brought, ["old", "new"]).groupBy("file_id", "line").agg(
-        F.max(F.struct(*order)).alias("origin"))
-    held = (live.join(lines, "content_sha256")
-            .select("repo_id", "path", F.col("version_id").alias("file_id"), F.explode("lines").alias("line"))
-            .groupBy("repo_id", "path", "file_id", "line").agg(F.count(F.lit(1)).alias("n_lines")))
-    commits = ch.select("version_id", "commit_id", "author", "committed_at")
-    return (held.join(origins, ["file_id", "line"])
-            .select("repo_id", "path", "line", "n_lines", F.col("origin.version_id").alias("version_id"))
-            .join(commits, "version_id")
-            .select("repo_id", "path", "line", "n_lines", "commit_id", "author", "committed_at"))
+               .join(lines.select(F.col("content_sha256").alias("old"), F.col("lines").alias("old_lines")), "old")
+               .select("old", "new", F.array_except("new_lines", "old_lines").alias("added")))
+    added = (later.join(brought, ["old", "new"]).select("file_id", "origin", F.explode("added").alias("line"))
+             .groupBy("file_id", "line").agg(F.max("origin").alias("last")))
+    files = (live.withColumnRenamed("version_id", "file_id")
+             .join(steps.filter("old IS NULL").select("file_id", "origin"), "file_id")
+             .join(later.select("file_id", F.lit(True).alias("changed")).distinct(), "file_id", "left"))
+    counted = (lines.repartition("content_sha256").select("content_sha256", F.explode("lines").alias("line"))
+               .groupBy("content_sha256", "line").agg(F.count(F.lit(1)).alias("n_lines")))
+    kept = counted.join(files.filter("changed IS NULL"), "content_sha256")
+    edited = (counted.join(files.filter("changed"), "content_sha256").join(added, ["file_id", "line"], "left")
+              .withColumn("origin", F.coalesce("last", "origin")))
+    columns = ["repo_id", "path", "line", "n_lines", "origin.commit_id", "origin.author", "origin.committed_at"]
+    return kept.select(*columns).unionByName(edited.select(*columns))
 
 
 def line_authorship(spark: SparkSession, root: str) -> DataFrame:
